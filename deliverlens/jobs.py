@@ -5,17 +5,32 @@ tables (``delivery_orders``, ``user_actions``, ``courier_actions``,
 ``products``, ``vat_reduced``, ``cost_rates``, ``campaign_users``,
 ``campaign_budgets``) and returns the report as a lazy DataFrame with
 the report's default parameters.  Nothing runs until the caller writes
-or collects the result, e.g. with ``deliverlens.sources.write_table``.
+or collects the result, e.g. with ``deliverlens.sources.write_table`` or
+``deliverlens.plans.runner.run_all_reports``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deliverlens.plans import revenue
+from deliverlens.operators import activity, campaigns as campaign_ops, costs, durations, orders
+from deliverlens.plans import (
+    approximate,
+    audience,
+    campaigns,
+    cohorts,
+    operations,
+    profit,
+    quality,
+    revenue,
+    summary,
+)
 from deliverlens.sources.tables import load_tables
 
 
+# Revenue and unit economics ------------------------------------------------
+
+
 def daily_revenue(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
     return revenue.daily_revenue(t.delivery_orders, t.products, t.user_actions)
@@ -59,3 +74,268 @@ def product_revenue(spark: SparkSession, path: str) -> DataFrame:
 def product_daily_sales(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
     return revenue.product_daily_sales(t.delivery_orders, t.products, t.user_actions)
+
+
+# Profit ---------------------------------------------------------------------
+
+
+def daily_profit(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return profit.daily_profit(
+        t.delivery_orders, t.products, t.user_actions, t.courier_actions, t.vat_reduced, t.cost_rates
+    )
+
+
+def daily_operating_costs(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return profit.daily_operating_costs(t.delivery_orders, t.user_actions, t.courier_actions, t.cost_rates)
+
+
+def item_vat(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return costs.item_vat(t.delivery_orders, t.products, t.vat_reduced)
+
+
+def courier_bonus_payroll(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return profit.courier_bonus_payroll(t.courier_actions, t.cost_rates)
+
+
+# Audience -------------------------------------------------------------------
+
+
+def audience_growth(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return audience.audience_growth(t.user_actions, t.courier_actions)
+
+
+def active_audience_share(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return audience.active_audience_share(t.user_actions, t.courier_actions)
+
+
+def order_frequency_share(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return audience.order_frequency_share(t.user_actions)
+
+
+def first_order_share(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return audience.first_order_share(t.user_actions)
+
+
+def repeat_order_interval(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return audience.repeat_order_interval(t.user_actions)
+
+
+def user_order_summary(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return audience.user_order_summary(t.delivery_orders, t.products, t.user_actions)
+
+
+def user_first_seen(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return activity.user_first_seen(t.user_actions)
+
+
+def courier_first_seen(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return activity.courier_first_seen(t.courier_actions)
+
+
+def daily_user_activity(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return activity.daily_user_activity(t.user_actions)
+
+
+def daily_active_couriers(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return activity.daily_active_couriers(t.courier_actions, t.user_actions)
+
+
+def cumulative_audience(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return activity.cumulative_audience(t.user_actions, t.courier_actions)
+
+
+# Orders ---------------------------------------------------------------------
+
+
+def valid_orders(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return orders.valid_orders(t.delivery_orders, t.user_actions)
+
+
+def order_status(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return orders.order_status(t.delivery_orders, t.user_actions, t.courier_actions)
+
+
+def order_items(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return orders.order_items(t.delivery_orders, t.products)
+
+
+def order_totals(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return orders.order_totals(t.delivery_orders, t.products)
+
+
+# Operations -----------------------------------------------------------------
+
+
+def courier_load(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return operations.courier_load(t.delivery_orders, t.user_actions, t.courier_actions)
+
+
+def delivery_time(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return operations.delivery_time(t.courier_actions, t.user_actions)
+
+
+def hourly_load_delivered(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return operations.hourly_load_delivered(t.delivery_orders, t.user_actions, t.courier_actions)
+
+
+def hourly_load_uncancelled(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return operations.hourly_load_uncancelled(t.delivery_orders, t.user_actions)
+
+
+def weekday_hour_load(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return operations.weekday_hour_load(t.delivery_orders, t.user_actions)
+
+
+def courier_daily_stats(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return operations.courier_daily_stats(t.courier_actions)
+
+
+def basket_size_distribution(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return operations.basket_size_distribution(t.delivery_orders, t.user_actions)
+
+
+def cancellation_delay_profile(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return operations.cancellation_delay_profile(t.delivery_orders, t.user_actions)
+
+
+def order_delivery_duration(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return durations.order_delivery_duration(t.courier_actions).drop("micros")
+
+
+# Cohorts --------------------------------------------------------------------
+
+
+def cohort_retention(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return cohorts.cohort_retention(t.user_actions)
+
+
+def cohort_activity(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return cohorts.cohort_activity_report(t.user_actions)
+
+
+def cohort_cumulative_arppu(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return cohorts.cohort_cumulative_arppu(t.delivery_orders, t.products, t.user_actions)
+
+
+# Campaigns ------------------------------------------------------------------
+
+
+def campaign_members(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return campaign_ops.campaign_members(t.campaign_users, t.user_actions)
+
+
+def campaign_cac(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return campaigns.campaign_cac(t.user_actions, t.campaign_users, t.campaign_budgets)
+
+
+def campaign_roi(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return campaigns.campaign_roi(t.delivery_orders, t.products, t.user_actions, t.campaign_users, t.campaign_budgets)
+
+
+def campaign_average_check(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return campaigns.campaign_average_check(t.delivery_orders, t.products, t.user_actions, t.campaign_users)
+
+
+def campaign_retention(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return campaigns.campaign_retention(t.user_actions, t.campaign_users)
+
+
+def campaign_payback(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return campaigns.campaign_payback(
+        t.delivery_orders, t.products, t.user_actions, t.campaign_users, t.campaign_budgets
+    )
+
+
+def campaign_payback_day(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return campaigns.campaign_payback_day(
+        t.delivery_orders, t.products, t.user_actions, t.campaign_users, t.campaign_budgets
+    )
+
+
+def campaign_summary(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return campaigns.campaign_summary(
+        t.delivery_orders, t.products, t.user_actions, t.campaign_users, t.campaign_budgets
+    )
+
+
+# Quality and summaries ------------------------------------------------------
+
+
+def input_contract_check(spark: SparkSession, path: str) -> DataFrame:
+    return quality.input_contract_check(load_tables(spark, path))
+
+
+def event_duplicates(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return quality.event_duplicates(t.user_actions, t.courier_actions)
+
+
+def daily_kpi_summary(spark: SparkSession, path: str) -> DataFrame:
+    return summary.daily_kpi_summary(load_tables(spark, path))
+
+
+# Approximate figures --------------------------------------------------------
+
+
+def approx_daily_active_users(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return approximate.approx_daily_active_users(t.user_actions)
+
+
+def approx_delivery_minutes_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return approximate.approx_delivery_minutes_quantiles(t.courier_actions, t.user_actions)
+
+
+def approx_order_value_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return approximate.approx_order_value_quantiles(t.delivery_orders, t.products, t.user_actions)
+
+
+def approx_top_products(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return approximate.approx_top_products(t.delivery_orders, t.user_actions)
+
+
+def approx_campaign_reach(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return approximate.approx_campaign_reach(t.user_actions, t.campaign_users)
