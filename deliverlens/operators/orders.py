@@ -141,8 +141,13 @@ def unit_counts(orders: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 
 
 def priced(units: DataFrame, products: DataFrame, how: str = "left") -> DataFrame:
-    """Join unit counts to the catalogue; ``value = units * price``."""
-    return units.join(products.select("product_id", "name", "price"), "product_id", how).withColumn(
+    """Join unit counts to the catalogue; ``value = units * price``.
+
+    ``known`` is true for ids present in the catalogue and NULL otherwise,
+    so a listed product without a price is still known.
+    """
+    catalogue = products.select("product_id", "name", "price", F.lit(True).alias("known"))
+    return units.join(catalogue, "product_id", how).withColumn(
         "value", (F.col("units") * F.col("price")).cast("decimal(38,2)")
     )
 

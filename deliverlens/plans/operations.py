@@ -47,7 +47,7 @@ def courier_load(
         .select(
             "date",
             ratio("paying_users", "active_couriers").alias("users_per_courier"),
-            ratio("orders", "active_couriers").alias("orders_per_courier"),
+            ratio(F.coalesce("orders", F.lit(0)), F.col("active_couriers")).alias("orders_per_courier"),
         )
         .orderBy("date")
     )

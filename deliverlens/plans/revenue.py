@@ -296,7 +296,7 @@ def revenue_variant_reconciliation(
     sums = units.groupBy("date").agg(
         money_sum(F.when(F.col("created"), F.col("value"))).alias("revenue_with_event"),
         money_sum("value").alias("revenue_priced"),
-        F.sum(F.when(F.col("price").isNull(), F.col("units")).otherwise(0)).cast("bigint").alias(
+        F.sum(F.when(F.col("known").isNull(), F.col("units")).otherwise(0)).cast("bigint").alias(
             "unknown_units"
         ),
     )
