@@ -1,0 +1,18 @@
+"""Make Python functions that run inside Spark tasks independent of worker paths.
+
+Spark pickles Python functions by reference to their module, so every
+Python worker must be able to import this package.  Registering a
+module for pickling by value ships its functions with the task instead,
+which keeps jobs working when the package is only on the driver's path.
+"""
+
+from __future__ import annotations
+
+import sys
+
+from pyspark import cloudpickle
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle the functions of ``module_name`` by value when Spark sends them to workers."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -339,3 +339,45 @@ def approx_top_products(spark: SparkSession, path: str) -> DataFrame:
 def approx_campaign_reach(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
     return approximate.approx_campaign_reach(t.user_actions, t.campaign_users)
+
+
+# Streaming ------------------------------------------------------------------
+# Each streaming job consumes the logs under ``path`` to the end with an
+# available-now trigger, keeping its checkpoint and tables in a fresh
+# folder under the session's checkpoint folder, and returns the result.
+
+
+def streaming_order_status_upsert(spark: SparkSession, path: str) -> DataFrame:
+    from deliverlens.streaming.order_status import streaming_order_status_upsert as run
+
+    return run(spark, path)
+
+
+def streaming_daily_revenue(spark: SparkSession, path: str) -> DataFrame:
+    from deliverlens.streaming.revenue import streaming_daily_revenue as run
+
+    return run(spark, path)
+
+
+def streaming_hourly_orders(spark: SparkSession, path: str) -> DataFrame:
+    from deliverlens.streaming.audience import streaming_hourly_orders as run
+
+    return run(spark, path)
+
+
+def streaming_new_users(spark: SparkSession, path: str) -> DataFrame:
+    from deliverlens.streaming.audience import streaming_new_users as run
+
+    return run(spark, path)
+
+
+def streaming_active_couriers(spark: SparkSession, path: str) -> DataFrame:
+    from deliverlens.streaming.operations import streaming_active_couriers as run
+
+    return run(spark, path)
+
+
+def streaming_delivery_time(spark: SparkSession, path: str) -> DataFrame:
+    from deliverlens.streaming.operations import streaming_delivery_time as run
+
+    return run(spark, path)

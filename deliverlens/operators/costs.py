@@ -60,13 +60,22 @@ def rate_periods(cost_rates: DataFrame) -> DataFrame:
     return cost_rates.withColumn("valid_to", F.lead("valid_from").over(w))
 
 
-def with_rates(daily: DataFrame, cost_rates: DataFrame) -> DataFrame:
-    """Attach the cost-rate row in force on each ``date`` (latest ``valid_from`` not after it)."""
+def rates_by_date(dates: DataFrame, cost_rates: DataFrame) -> DataFrame:
+    """The cost-rate row in force on each distinct ``date`` of ``dates``.
+
+    The range condition is evaluated between the distinct dates and the
+    broadcast rate periods, both small; callers then equi-join on date.
+    """
     periods = F.broadcast(rate_periods(cost_rates))
     cond = (F.col("date") >= F.col("valid_from")) & (
         F.col("valid_to").isNull() | (F.col("date") < F.col("valid_to"))
     )
-    return daily.join(periods, cond, "left").drop("valid_from", "valid_to")
+    return dates.select("date").distinct().join(periods, cond, "left").drop("valid_from", "valid_to")
+
+
+def with_rates(daily: DataFrame, cost_rates: DataFrame) -> DataFrame:
+    """Attach the cost-rate row in force on each ``date`` (latest ``valid_from`` not after it)."""
+    return daily.join(rates_by_date(daily, cost_rates), "date", "left")
 
 
 def courier_day_deliveries(courier_actions: DataFrame) -> DataFrame:

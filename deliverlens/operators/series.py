@@ -61,6 +61,16 @@ def period_change(
     return df
 
 
+def with_grand_total(df: DataFrame, value: str, out: str) -> DataFrame:
+    """Add column ``out``: the sum of ``value`` over all rows of ``df``.
+
+    The total is a one-row aggregate broadcast and joined on a constant
+    key, so no window moves the rows into one task.
+    """
+    total = df.agg(F.sum(value).alias(out)).withColumn("_one", F.lit(1))
+    return df.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").drop("_one")
+
+
 def collapse_long_tail(
     df: DataFrame,
     key: str,
@@ -76,13 +86,9 @@ def collapse_long_tail(
     its row when its rounded share is at least ``min_share``; the others
     (and rows where ``always_other`` is true) merge into ``other_label``
     with the summed value and the sum of their rounded shares.  The
-    grand total is a one-row aggregate joined by broadcast, so no window
-    gathers all groups into one task.
+    grand total comes from ``with_grand_total``.
     """
-    total = df.agg(F.sum(value).alias("_total"))
-    shared = df.crossJoin(F.broadcast(total)).withColumn(
-        share_col, percent(F.col(value), F.col("_total"))
-    )
+    shared = with_grand_total(df, value, "_total").withColumn(share_col, percent(F.col(value), F.col("_total")))
     small = F.coalesce(F.col(share_col) < F.lit(min_share).cast("decimal(38,2)"), F.lit(True))
     if always_other is not None:
         small = small | always_other

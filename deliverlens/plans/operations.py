@@ -9,6 +9,7 @@ from deliverlens.functions.dates import day, iso_weekday, micros_between
 from deliverlens.functions.numeric import percent, ratio
 from deliverlens.operators.activity import active_couriers_per_day, daily_user_activity
 from deliverlens.operators.durations import order_delivery_duration
+from deliverlens.operators.series import with_grand_total
 from deliverlens.operators.orders import (
     exclude_cancelled,
     order_status,
@@ -202,10 +203,9 @@ def cancellation_delay_profile(delivery_orders: DataFrame, user_actions: DataFra
     for label, lower in reversed(DELAY_BUCKETS):
         bucket = bucket.when(F.col("d") >= F.lit(lower * 1_000_000), F.lit(label))
     counts = delays.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).cast("bigint").alias("orders"))
-    total = counts.agg(F.sum("orders").alias("_total"))
     order = F.array(*[F.lit(b) for b in ["<0"] + [b for b, _ in DELAY_BUCKETS]])
     return (
-        counts.crossJoin(F.broadcast(total))
+        with_grand_total(counts, "orders", "_total")
         .select("bucket", "orders", percent("orders", "_total").alias("share"))
         .orderBy(F.array_position(order, F.col("bucket")))
     )
