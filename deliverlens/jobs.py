@@ -381,3 +381,17 @@ def streaming_delivery_time(spark: SparkSession, path: str) -> DataFrame:
     from deliverlens.streaming.operations import streaming_delivery_time as run
 
     return run(spark, path)
+
+
+def incremental_daily_profit(spark: SparkSession, path: str) -> DataFrame:
+    from deliverlens.streaming.incremental import incremental_daily_profit as run
+
+    return run(spark, path)
+
+
+def run_all_reports(spark: SparkSession, path: str) -> DataFrame:
+    """Write every batch report for ``path`` into a fresh folder; returns the manifest."""
+    from deliverlens.plans.runner import run_all_reports as run
+    from deliverlens.sources.sinks import scratch_dir
+
+    return run(spark, path, scratch_dir(spark, "reports"))
