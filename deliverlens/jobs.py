@@ -395,3 +395,46 @@ def run_all_reports(spark: SparkSession, path: str) -> DataFrame:
     from deliverlens.sources.sinks import scratch_dir
 
     return run(spark, path, scratch_dir(spark, "reports"))
+
+
+# Models ---------------------------------------------------------------------
+# Fitted pipelines and their held-out metrics are saved in a fresh folder
+# under the session's checkpoint folder.
+
+
+def cancellation_risk_model(spark: SparkSession, path: str) -> DataFrame:
+    from deliverlens.plans.models import cancellation_risk_model as fit
+    from deliverlens.sources.sinks import scratch_dir
+
+    t = load_tables(spark, path)
+    return fit(t.delivery_orders, t.products, t.user_actions, scratch_dir(spark, "cancellation-risk"))
+
+
+def delivery_time_model(spark: SparkSession, path: str) -> DataFrame:
+    from deliverlens.plans.models import delivery_time_model as fit
+    from deliverlens.sources.sinks import scratch_dir
+
+    t = load_tables(spark, path)
+    return fit(t.courier_actions, t.delivery_orders, t.products, scratch_dir(spark, "delivery-time"))
+
+
+def user_churn_model(spark: SparkSession, path: str) -> DataFrame:
+    from deliverlens.plans.models import user_churn_model as fit
+    from deliverlens.sources.sinks import scratch_dir
+
+    t = load_tables(spark, path)
+    return fit(t.user_actions, t.delivery_orders, t.products, model_path=scratch_dir(spark, "user-churn"))
+
+
+def daily_revenue_forecast(spark: SparkSession, path: str) -> DataFrame:
+    from deliverlens.plans.models import daily_revenue_forecast as forecast
+
+    t = load_tables(spark, path)
+    return forecast(revenue.daily_revenue(t.delivery_orders, t.products, t.user_actions).select("date", "revenue"))
+
+
+def user_segments(spark: SparkSession, path: str) -> DataFrame:
+    from deliverlens.plans.models import user_segments as segment
+
+    t = load_tables(spark, path)
+    return segment(t.user_actions, t.delivery_orders, t.products)
