@@ -41,3 +41,11 @@ def sf001(data_root) -> str:
 @pytest.fixture(scope="session")
 def sf0001(data_root) -> str:
     return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd(data_root) -> str:
+    folder = data_root / "odd"
+    if not folder.is_dir():
+        pytest.skip("no odd-rows copy of the tables beside the scale folders")
+    return str(folder)
