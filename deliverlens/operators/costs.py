@@ -1,9 +1,8 @@
 """VAT and operating-cost building blocks.
 
-The VAT list and the cost-rate table are business inputs of bounded
-size (a list of product names, one row per rate change).  The VAT list
-is resolved against the catalogue, so the fact tables only ever join a
-per-product rate; cost rates are joined to one row per date.
+The VAT list is resolved against the catalogue, so the fact tables only
+ever join a per-product rate; cost rates are resolved to one row per
+date before they meet the daily aggregates.
 """
 
 from __future__ import annotations
@@ -50,27 +49,29 @@ def item_vat(delivery_orders: DataFrame, products: DataFrame, vat_reduced: DataF
     )
 
 
-def rate_periods(cost_rates: DataFrame) -> DataFrame:
-    """Cost rates with ``valid_to``: the next row's ``valid_from`` (NULL for the last).
-
-    The rate table has one row per rate change, so its window runs in a
-    single small task.
-    """
-    w = Window.orderBy("valid_from")
-    return cost_rates.withColumn("valid_to", F.lead("valid_from").over(w))
-
-
 def rates_by_date(dates: DataFrame, cost_rates: DataFrame) -> DataFrame:
     """The cost-rate row in force on each distinct ``date`` of ``dates``.
 
-    The range condition is evaluated between the distinct dates and the
-    broadcast rate periods, both small; callers then equi-join on date.
+    An as-of lookup without a range join: the distinct dates and the
+    rate changes are stacked into one series ordered by date (a rate
+    change sorts before a date equal to its ``valid_from``), and each
+    date carries forward the latest rate row seen before it.  The series
+    has one row per day plus one per rate change, so its single ordered
+    window stays small however large the fact tables are.
     """
-    periods = F.broadcast(rate_periods(cost_rates))
-    cond = (F.col("date") >= F.col("valid_from")) & (
-        F.col("valid_to").isNull() | (F.col("date") < F.col("valid_to"))
+    rate_cols = [c for c in cost_rates.columns if c != "valid_from"]
+    rates_type = cost_rates.select(F.struct(*rate_cols)).schema[0].dataType
+    days = dates.select("date").distinct().select(
+        "date", F.lit(1).alias("_is_date"), F.lit(None).cast(rates_type).alias("_rates")
+    )
+    changes = cost_rates.filter(F.col("valid_from").isNotNull()).select(
+        F.col("valid_from").alias("date"), F.lit(0).alias("_is_date"), F.struct(*rate_cols).alias("_rates")
+    )
+    upto = Window.orderBy("date", "_is_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = days.unionByName(changes).select(
+        "date", "_is_date", F.last("_rates", ignorenulls=True).over(upto).alias("_rates")
     )
-    return dates.select("date").distinct().join(periods, cond, "left").drop("valid_from", "valid_to")
+    return carried.filter(F.col("_is_date") == 1).select("date", *[F.col(f"_rates.{c}").alias(c) for c in rate_cols])
 
 
 def with_rates(daily: DataFrame, cost_rates: DataFrame) -> DataFrame:

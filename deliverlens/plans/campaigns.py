@@ -2,9 +2,9 @@
 retention and payback.
 
 Members are distinct (user_id, ads_campaign) pairs, so a user in two
-campaigns counts in both.  The budget table has one row per campaign and
-is broadcast; membership grows with the customer base and is joined by
-Spark's own choice of strategy.
+campaigns counts in both.  Budgets meet per-campaign aggregates, so both
+sides of that join are small; every join is left to Spark's own choice of
+strategy, which broadcasts a side only after checking its size.
 """
 
 from __future__ import annotations
@@ -37,8 +37,7 @@ __all__ = [
 
 
 def _budgets(campaign_budgets: DataFrame) -> DataFrame:
-    # One row per campaign: bounded by the number of campaigns.
-    return F.broadcast(campaign_budgets.select("ads_campaign", "budget"))
+    return campaign_budgets.select("ads_campaign", "budget")
 
 
 def campaign_cac(user_actions: DataFrame, campaign_users: DataFrame, campaign_budgets: DataFrame) -> DataFrame:

@@ -33,6 +33,7 @@ from deliverlens.operators.orders import (
     unit_counts,
 )
 from deliverlens.sources.schemas import ACCEPT_ORDER, CANCEL_ORDER, CREATE_ORDER, DELIVER_ORDER
+from deliverlens.sources.sinks import checkpointed
 
 SEED = 42
 
@@ -121,7 +122,7 @@ def cancellation_risk_model(
     rate, and the held-out AUC and mean risk are saved with the model.
     """
     spark = delivery_orders.sparkSession
-    data = order_features(delivery_orders, products, user_actions)
+    data = checkpointed(order_features(delivery_orders, products, user_actions))
     encoder = OneHotEncoder(inputCols=["hour", "weekday"], outputCols=["hour_vec", "weekday_vec"])
     numeric = ["night", "basket_size", "log_value", "unknown_items", "earlier_orders", "earlier_cancellations"]
     assembler = VectorAssembler(inputCols=["hour_vec", "weekday_vec", *numeric], outputCol="raw_features")
@@ -190,7 +191,7 @@ def delivery_time_model(
     training mean are saved with the model.
     """
     spark = courier_actions.sparkSession
-    data = delivery_features(courier_actions, delivery_orders, products)
+    data = checkpointed(delivery_features(courier_actions, delivery_orders, products))
     cols = ["basket_size", "log_value", "hour", "weekday", "log_earlier_deliveries"]
     gbt = GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute", maxIter=30, maxDepth=5, seed=SEED)
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="features"), gbt])
@@ -286,7 +287,7 @@ def user_churn_model(
     frequency, spend, cancellation, tenure and recent-activity features.
     """
     spark = user_actions.sparkSession
-    data = user_features(user_actions, delivery_orders, products, cutoff, horizon_days)
+    data = checkpointed(user_features(user_actions, delivery_orders, products, cutoff, horizon_days))
     cols = [
         "log_hours_since_last",
         "log_frequency",
@@ -386,12 +387,12 @@ def user_segments(
         F.coalesce("frequency", F.lit(0)).cast("bigint").alias("frequency"),
         F.coalesce("spend", F.lit(0)).cast("decimal(38,2)").alias("spend"),
     )
-    feats = rfm.select(
+    feats = checkpointed(rfm.select(
         "*",
         F.log1p(F.greatest(F.col("recency_days"), F.lit(0))).alias("r"),
         F.log1p("frequency").alias("f"),
         F.log1p(F.col("spend").cast("double")).alias("m"),
-    )
+    ))
     stages = [
         VectorAssembler(inputCols=["r", "f", "m"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),

@@ -38,21 +38,44 @@ def replace_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...])
     )
 
 
-def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for ``name`` under the cluster's checkpoint folder.
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved to the checkpoint folder, with its lineage cut.
+
+    Iterative jobs (model fitting, then scoring and evaluation) read the
+    same features several times; a reliable checkpoint keeps them from
+    re-running the joins and shuffles behind them and survives the loss
+    of the executors that computed them.  Adaptive execution may coalesce
+    small results into a single partition; those are spread over the
+    cluster's parallelism so the fitting passes run on every core.
+    """
+    checkpoint_base(df.sparkSession)
+    saved = df.checkpoint(eager=True)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if saved.rdd.getNumPartitions() < cores:
+        saved = saved.repartition(cores).checkpoint(eager=True)
+    return saved
+
+
+def checkpoint_base(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder, the shared durable place for intermediate data.
 
-    The folder named by ``spark.checkpoint.dir`` is the shared, durable
-    location jobs use for written intermediate tables, streaming
-    checkpoints and outputs.  When a local session has none, a private
-    folder is made and registered as the checkpoint folder; on a cluster
-    the setting is required.
+    The folder named by ``spark.checkpoint.dir`` holds written
+    intermediate tables, streaming checkpoints and outputs.  When a local
+    session has none, a private folder is made and registered as the
+    checkpoint folder; on a cluster the setting is required.
     """
     sc = spark.sparkContext
     base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        base = tempfile.mkdtemp(prefix="deliverlens-")
-        sc.setCheckpointDir(base)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="deliverlens-"))
         base = sc.getCheckpointDir()
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
+    return base
+
+
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for ``name`` under the cluster's checkpoint folder."""
+    return os.path.join(checkpoint_base(spark), f"{name}-{uuid.uuid4().hex[:12]}")
