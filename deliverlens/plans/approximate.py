@@ -51,9 +51,15 @@ def approx_delivery_minutes_quantiles(courier_actions: DataFrame, user_actions:
 def approx_order_value_quantiles(
     delivery_orders: DataFrame, products: DataFrame, user_actions: DataFrame
 ) -> DataFrame:
-    """Quartiles of the value of never-cancelled, valued orders per creation date."""
-    values = order_totals(valid_orders(delivery_orders, user_actions), products).join(
-        delivery_orders.select("order_id", day("creation_time").alias("date")), "order_id"
+    """Quartiles of the value of never-cancelled, valued orders per creation date.
+
+    An order whose catalogued products all lack a price has no value to
+    rank, so it is left out of both the count and the quartiles.
+    """
+    values = (
+        order_totals(valid_orders(delivery_orders, user_actions), products)
+        .filter(F.col("order_value").isNotNull())
+        .join(delivery_orders.select("order_id", day("creation_time").alias("date")), "order_id")
     )
     q = F.percentile_approx(F.col("order_value").cast("double"), [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
     return (
