@@ -205,6 +205,11 @@ def hourly_load_uncancelled(spark: SparkSession, path: str) -> DataFrame:
     return operations.hourly_load_uncancelled(t.delivery_orders, t.user_actions)
 
 
+def order_funnel(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return operations.order_funnel(t.delivery_orders, t.user_actions, t.courier_actions)
+
+
 def weekday_hour_load(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
     return operations.weekday_hour_load(t.delivery_orders, t.user_actions)

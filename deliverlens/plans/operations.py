@@ -209,3 +209,52 @@ def cancellation_delay_profile(delivery_orders: DataFrame, user_actions: DataFra
         .select("bucket", "orders", percent("orders", "_total").alias("share"))
         .orderBy(F.array_position(order, F.col("bucket")))
     )
+
+
+def order_funnel(delivery_orders: DataFrame, user_actions: DataFrame, courier_actions: DataFrame) -> DataFrame:
+    """Per creation date: how many orders were accepted, delivered and cancelled.
+
+    Each order of ``delivery_orders`` is counted once on the calendar
+    date of its ``creation_time``.  ``accepted`` and ``delivered`` count
+    orders with at least one ``accept_order`` / ``deliver_order`` row,
+    ``cancelled`` those with a ``cancel_order`` row, and
+    ``cancelled_after_accept`` those whose latest cancellation is later
+    than their first acceptance, i.e. work a courier had already taken
+    on.  Shares are percent of the date's orders, rounded half away from
+    zero.  Both logs are reduced to one row per order before they meet
+    the orders, so every shuffle moves at most one row per order and
+    task.
+    """
+    courier = courier_actions.groupBy("order_id").agg(
+        F.min(F.when(F.col("action") == ACCEPT_ORDER, F.col("time"))).alias("accepted_at"),
+        F.bool_or(F.col("action") == DELIVER_ORDER).alias("delivered"),
+    )
+    cancels = (
+        user_actions.filter(F.col("action") == CANCEL_ORDER)
+        .groupBy("order_id")
+        .agg(F.max("time").alias("cancelled_at"))
+    )
+    orders = (
+        delivery_orders.select("order_id", day("creation_time").alias("date"))
+        .join(courier, "order_id", "left")
+        .join(cancels, "order_id", "left")
+    )
+    cancelled = F.col("cancelled_at").isNotNull()
+    counts = orders.groupBy("date").agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        F.count("accepted_at").cast("bigint").alias("accepted"),
+        F.count_if(F.coalesce("delivered", F.lit(False))).cast("bigint").alias("delivered"),
+        F.count_if(cancelled).cast("bigint").alias("cancelled"),
+        F.count_if(F.col("cancelled_at") > F.col("accepted_at")).cast("bigint").alias("cancelled_after_accept"),
+    )
+    return counts.select(
+        "date",
+        "orders",
+        "accepted",
+        "delivered",
+        "cancelled",
+        "cancelled_after_accept",
+        percent("accepted", "orders").alias("accepted_share"),
+        percent("delivered", "orders").alias("delivered_share"),
+        percent("cancelled", "orders").alias("cancelled_share"),
+    ).orderBy(F.col("date").asc_nulls_first())
