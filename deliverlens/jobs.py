@@ -315,7 +315,10 @@ def event_duplicates(spark: SparkSession, path: str) -> DataFrame:
 
 
 def daily_kpi_summary(spark: SparkSession, path: str) -> DataFrame:
-    return summary.daily_kpi_summary(load_tables(spark, path))
+    """Write the dashboard summary into a fresh folder and return the written table."""
+    from deliverlens.sources.sinks import scratch_dir
+
+    return summary.write_daily_kpi_summary(load_tables(spark, path), scratch_dir(spark, "daily-kpi-summary"))
 
 
 # Approximate figures --------------------------------------------------------

@@ -8,6 +8,7 @@ from deliverlens.operators.activity import cumulative_audience
 from deliverlens.plans.operations import delivery_time
 from deliverlens.plans.profit import daily_profit
 from deliverlens.plans.revenue import daily_revenue, daily_unit_economics
+from deliverlens.sources.sinks import write_table
 from deliverlens.sources.tables import Tables
 
 
@@ -46,3 +47,14 @@ def daily_kpi_summary(t: Tables) -> DataFrame:
         )
         .orderBy("date")
     )
+
+
+def write_daily_kpi_summary(t: Tables, out: str) -> DataFrame:
+    """Write the summary as a Parquet table at ``out`` and return it, sorted by date.
+
+    The dashboard reads the written table rather than recomputing the
+    five reports behind it; reading it back also gives the caller a plan
+    without their lineage.
+    """
+    write_table(daily_kpi_summary(t), out)
+    return t.delivery_orders.sparkSession.read.parquet(out).orderBy("date")
