@@ -56,6 +56,11 @@ def new_user_revenue(spark: SparkSession, path: str) -> DataFrame:
     return revenue.new_user_revenue(t.delivery_orders, t.products, t.user_actions)
 
 
+def late_cancellation_impact(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return revenue.late_cancellation_impact(t.delivery_orders, t.products, t.user_actions)
+
+
 def product_revenue_share(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
     return revenue.product_revenue_share(t.delivery_orders, t.products, t.user_actions)

@@ -39,6 +39,7 @@ from deliverlens.operators.orders import (
     valid_orders,
 )
 from deliverlens.operators.series import collapse_long_tail, period_change, running_total
+from deliverlens.sources.schemas import CANCEL_ORDER, CREATE_ORDER
 
 
 def _dated_valid_orders(delivery_orders: DataFrame, user_actions: DataFrame) -> DataFrame:
@@ -349,3 +350,76 @@ def product_daily_sales(delivery_orders: DataFrame, products: DataFrame, user_ac
         F.count(F.lit(1)).cast("bigint").alias("orders"),
         money_sum("value").alias("revenue"),
     )
+
+
+def late_cancellation_impact(
+    delivery_orders: DataFrame, products: DataFrame, user_actions: DataFrame
+) -> DataFrame:
+    """Revenue a dashboard first reported per creation date, and what later cancellations took back.
+
+    A report run at the end of a day knows only the cancellations made
+    by then.  Over orders of ``delivery_orders`` that have a
+    ``create_order`` row, dated by ``creation_time``:
+
+    * ``first_reported_*`` -- orders with no cancellation by the end of
+      their creation day, i.e. never cancelled or cancelled on a later
+      calendar day;
+    * ``late_cancelled_*`` -- orders whose first cancellation falls on a
+      later calendar day than their creation;
+    * ``final_revenue`` -- never-cancelled orders, the figure
+      ``daily_revenue`` reports once every cancellation has arrived.
+
+    A ``cancel_order`` row without a time counts as known at once.
+    Revenue sums known prices (NULL when nothing is priced);
+    ``late_cancelled_revenue`` is 0 when something is priced but nothing
+    priced was cancelled late, and ``restated_share`` is that amount as
+    percent of the first reported revenue.  Rows: dates with at least one first-reported
+    order.  The log is reduced to one status row per order before it
+    meets the orders, and baskets are counted per (date, state, product)
+    before the catalogue join.
+    """
+    status = user_actions.groupBy("order_id").agg(
+        F.bool_or(F.col("action") == CREATE_ORDER).alias("created"),
+        F.bool_or(F.col("action") == CANCEL_ORDER).alias("cancelled"),
+        F.min(F.when(F.col("action") == CANCEL_ORDER, F.col("time"))).alias("cancelled_at"),
+    )
+    late = F.col("cancelled_at").isNotNull() & (day("cancelled_at") > F.col("date"))
+    orders = (
+        delivery_orders.select("order_id", "product_ids", day("creation_time").alias("date"))
+        .join(status.filter("created"), "order_id")
+        .withColumn(
+            "state",
+            F.when(~F.col("cancelled"), F.lit("kept")).when(F.coalesce(late, F.lit(False)), F.lit("late")),
+        )
+        .filter(F.col("state").isNotNull())
+    )
+    counts = orders.select("date", "order_id", "state").distinct().groupBy("date").agg(
+        F.count(F.lit(1)).cast("bigint").alias("first_reported_orders"),
+        F.count_if(F.col("state") == "late").cast("bigint").alias("late_cancelled_orders"),
+    )
+    values = (
+        priced(unit_counts(orders, ("date", "state")), products, "inner")
+        .groupBy("date")
+        .agg(
+            money_sum("value").alias("first_reported_revenue"),
+            money_sum(F.when(F.col("state") == "kept", F.col("value"))).alias("final_revenue"),
+            money_sum(F.when(F.col("state") == "late", F.col("value"))).alias("_late"),
+        )
+    )
+    late_revenue = F.when(F.col("first_reported_revenue").isNotNull(), F.coalesce("_late", F.lit(0))).cast(
+        "decimal(38,2)"
+    )
+    return (
+        counts.join(values, "date", "left")
+        .withColumn("late_cancelled_revenue", late_revenue)
+        .select(
+            "date",
+            "first_reported_orders",
+            "late_cancelled_orders",
+            "first_reported_revenue",
+            "final_revenue",
+            "late_cancelled_revenue",
+            percent("late_cancelled_revenue", "first_reported_revenue").alias("restated_share"),
+        )
+        .orderBy(F.col("date").asc_nulls_first())
+    )

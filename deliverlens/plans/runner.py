@@ -35,6 +35,9 @@ def _reports() -> dict[str, Callable[[Tables], DataFrame]]:
             t.delivery_orders, t.products, t.user_actions
         ),
         "new_user_revenue": lambda t: revenue.new_user_revenue(t.delivery_orders, t.products, t.user_actions),
+        "late_cancellation_impact": lambda t: revenue.late_cancellation_impact(
+            t.delivery_orders, t.products, t.user_actions
+        ),
         "product_revenue_share": lambda t: revenue.product_revenue_share(t.delivery_orders, t.products, t.user_actions),
         "revenue_variant_reconciliation": lambda t: revenue.revenue_variant_reconciliation(
             t.delivery_orders, t.products, t.user_actions
