@@ -286,6 +286,11 @@ def campaign_retention(spark: SparkSession, path: str) -> DataFrame:
     return campaigns.campaign_retention(t.user_actions, t.campaign_users)
 
 
+def campaign_cohort_ltv(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return campaigns.campaign_cohort_ltv(t.delivery_orders, t.products, t.user_actions, t.campaign_users)
+
+
 def campaign_payback(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
     return campaigns.campaign_payback(

@@ -33,6 +33,7 @@ __all__ = [
     "campaign_payback",
     "campaign_payback_day",
     "campaign_summary",
+    "campaign_cohort_ltv",
 ]
 
 
@@ -254,3 +255,72 @@ def campaign_summary(
         )
         .orderBy("ads_campaign")
     )
+
+
+def campaign_cohort_ltv(
+    delivery_orders: DataFrame,
+    products: DataFrame,
+    user_actions: DataFrame,
+    campaign_users: DataFrame,
+    horizons: Sequence[int] = (7, 14, 30),
+) -> DataFrame:
+    """Revenue per member within the first ``h`` days, per campaign and first-activity week.
+
+    Members are grouped by the Monday of the week of their first row in
+    the customer log (members with no dated row have no cohort).  For
+    each horizon ``h`` the report sums the values of members' valued,
+    never-cancelled orders created on days ``0 .. h-1`` after the
+    member's first activity, and counts the members with such an order.
+    Comparing the same horizon across cohorts puts campaigns of
+    different ages on one footing.
+
+    Revenue is first reduced to (campaign, week, day number) and each
+    member to the day of their first paid order, so the horizons are
+    applied to small aggregates; the horizon grid is an ``explode`` of
+    the parameter over the (campaign, week) rows.
+    """
+    spans = F.array(*[F.lit(int(h)) for h in horizons])
+    cohorts = (
+        members(campaign_users)
+        .filter(F.col("ads_campaign").isNotNull())
+        .join(first_dates(user_actions, "user_id").filter(F.col("first_date").isNotNull()), "user_id")
+        .withColumn("cohort_week", F.trunc("first_date", "week"))
+    )
+    sizes = cohorts.groupBy("ads_campaign", "cohort_week").agg(F.count(F.lit(1)).cast("bigint").alias("members"))
+    paid = (
+        paying_pairs(delivery_orders, products, user_actions)
+        .join(cohorts, "user_id")
+        .withColumn("day_number", F.datediff("order_date", "first_date"))
+        .filter(F.col("day_number") >= 0)
+    )
+    keys = ["ads_campaign", "cohort_week"]
+    by_day = paid.groupBy(*keys, "day_number").agg(F.sum("order_value").alias("revenue"))
+    first_paid = (
+        paid.groupBy(*keys, "user_id")
+        .agg(F.min("day_number").alias("day_number"))
+        .groupBy(*keys, "day_number")
+        .agg(F.count(F.lit(1)).alias("payers"))
+    )
+
+    def upto(df: DataFrame, col: str, name: str) -> DataFrame:
+        return (
+            df.select(*keys, "day_number", col, F.explode(spans).alias("horizon_days"))
+            .filter(F.col("day_number") < F.col("horizon_days"))
+            .groupBy(*keys, "horizon_days")
+            .agg(F.sum(col).alias(name))
+        )
+
+    grid = sizes.select(*keys, "members", F.explode(spans).alias("horizon_days"))
+    return (
+        grid.join(upto(by_day, "revenue", "_revenue"), [*keys, "horizon_days"], "left")
+        .join(upto(first_paid, "payers", "_payers"), [*keys, "horizon_days"], "left")
+        .select(
+            *keys,
+            F.col("horizon_days").cast("int").alias("horizon_days"),
+            "members",
+            F.coalesce("_payers", F.lit(0)).cast("bigint").alias("paying_members"),
+            F.coalesce("_revenue", F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+            ratio(F.coalesce("_revenue", F.lit(0)), "members").alias("revenue_per_member"),
+        )
+        .orderBy(*keys, "horizon_days")
+    )

@@ -95,6 +95,9 @@ def _reports() -> dict[str, Callable[[Tables], DataFrame]]:
             t.delivery_orders, t.products, t.user_actions, t.campaign_users
         ),
         "campaign_retention": lambda t: campaigns.campaign_retention(t.user_actions, t.campaign_users),
+        "campaign_cohort_ltv": lambda t: campaigns.campaign_cohort_ltv(
+            t.delivery_orders, t.products, t.user_actions, t.campaign_users
+        ),
         "campaign_payback": lambda t: campaigns.campaign_payback(
             t.delivery_orders, t.products, t.user_actions, t.campaign_users, t.campaign_budgets
         ),
