@@ -215,6 +215,10 @@ def order_funnel(spark: SparkSession, path: str) -> DataFrame:
     return operations.order_funnel(t.delivery_orders, t.user_actions, t.courier_actions)
 
 
+def courier_shift_utilisation(spark: SparkSession, path: str) -> DataFrame:
+    return operations.courier_shift_utilisation(load_tables(spark, path).courier_actions)
+
+
 def weekday_hour_load(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
     return operations.weekday_hour_load(t.delivery_orders, t.user_actions)

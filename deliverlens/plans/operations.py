@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deliverlens.functions.dates import day, iso_weekday, micros_between
+from deliverlens.functions.dates import day, iso_weekday, micros_between, minutes_between
 from deliverlens.functions.numeric import percent, ratio
 from deliverlens.operators.activity import active_couriers_per_day, daily_user_activity
 from deliverlens.operators.durations import order_delivery_duration
@@ -258,3 +258,90 @@ def order_funnel(delivery_orders: DataFrame, user_actions: DataFrame, courier_ac
         percent("delivered", "orders").alias("delivered_share"),
         percent("cancelled", "orders").alias("cancelled_share"),
     ).orderBy(F.col("date").asc_nulls_first())
+
+
+def courier_shift_utilisation(courier_actions: DataFrame) -> DataFrame:
+    """Per courier and date: the shift span and the share of it spent carrying an order.
+
+    An order is carried by a courier from that courier's first
+    ``accept_order`` to their first ``deliver_order`` of it (orders with
+    a missing or earlier delivery carry nothing).  Overlapping orders
+    count once: ``busy_minutes`` is the length of the union of the
+    carrying intervals within the date, so a delivery that runs past
+    midnight counts on both dates.  The shift runs from the courier's
+    first event of the date (or midnight, when an order is still being
+    carried) to the last event (or midnight, when one is carried into
+    the next date).  ``utilisation`` is busy time as percent of the
+    shift, NULL for a shift of zero length; ``delivered_orders`` counts
+    carried orders delivered on the date.
+
+    The union would normally need a window over all intervals of a
+    courier and date.  To keep a fleet account with a large share of the
+    rows from landing in one task, each interval is cut at clock hours
+    and the union is taken per (courier, hour): a window then orders at
+    most one hour of one courier's pieces, and the hours add up exactly.
+    """
+    carried = (
+        courier_actions.groupBy("courier_id", "order_id")
+        .agg(
+            F.min(F.when(F.col("action") == ACCEPT_ORDER, F.col("time"))).alias("start"),
+            F.min(F.when(F.col("action") == DELIVER_ORDER, F.col("time"))).alias("end"),
+        )
+        .filter(F.col("end") > F.col("start"))
+    )
+    hours = F.sequence(F.date_trunc("hour", "start"), F.date_trunc("hour", "end"), F.expr("INTERVAL 1 HOUR"))
+    pieces = (
+        carried.select("courier_id", "start", "end", F.explode(hours).alias("hour"))
+        .select(
+            "courier_id",
+            "hour",
+            F.greatest("start", "hour").alias("lo"),
+            F.least("end", F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hi"),
+        )
+        .filter(F.col("hi") > F.col("lo"))
+    )
+    before = (
+        Window.partitionBy("courier_id", "hour")
+        .orderBy("lo", "hi")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    covered_to = F.max("hi").over(before)
+    fresh = micros_between(F.greatest("lo", F.coalesce(covered_to, F.col("lo"))), F.col("hi"))
+    busy = (
+        pieces.withColumn("_new", F.greatest(fresh, F.lit(0)))
+        .groupBy("courier_id", day("hour").alias("date"))
+        .agg(
+            F.sum("_new").alias("_busy"),
+            F.min("lo").alias("_lo"),
+            F.max("hi").alias("_hi"),
+        )
+    )
+    events = courier_actions.groupBy("courier_id", day("time").alias("date")).agg(
+        F.min("time").alias("_first"), F.max("time").alias("_last")
+    )
+    delivered = carried.groupBy("courier_id", day("end").alias("date")).agg(
+        F.count(F.lit(1)).alias("_delivered")
+    )
+    shifts = (
+        events.join(busy, ["courier_id", "date"], "full")
+        .join(delivered, ["courier_id", "date"], "left")
+        .select(
+            "courier_id",
+            "date",
+            F.least("_first", "_lo").alias("shift_start"),
+            F.greatest("_last", "_hi").alias("shift_end"),
+            F.coalesce("_busy", F.lit(0)).alias("_busy"),
+            F.coalesce("_delivered", F.lit(0)).cast("bigint").alias("delivered_orders"),
+        )
+    )
+    span = micros_between("shift_start", "shift_end")
+    return shifts.select(
+        "courier_id",
+        "date",
+        "shift_start",
+        "shift_end",
+        F.round(minutes_between("shift_start", "shift_end"), 2).alias("shift_minutes"),
+        F.round((F.col("_busy") / F.lit(60_000_000.0)).cast("double"), 2).alias("busy_minutes"),
+        percent("_busy", F.when(span > 0, span)).alias("utilisation"),
+        "delivered_orders",
+    ).orderBy("courier_id", "date")
