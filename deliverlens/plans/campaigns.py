@@ -274,10 +274,11 @@ def campaign_cohort_ltv(
     Comparing the same horizon across cohorts puts campaigns of
     different ages on one footing.
 
-    Revenue is first reduced to (campaign, week, day number) and each
-    member to the day of their first paid order, so the horizons are
-    applied to small aggregates; the horizon grid is an ``explode`` of
-    the parameter over the (campaign, week) rows.
+    Paid orders past the longest horizon are dropped first; the rest are
+    reduced to one row per (campaign, week, member, day number) before
+    the horizons are applied, so one aggregation yields both revenue and
+    paying members.  The horizon grid is an ``explode`` of the parameter
+    over the (campaign, week) rows.
     """
     spans = F.array(*[F.lit(int(h)) for h in horizons])
     cohorts = (
@@ -294,26 +295,18 @@ def campaign_cohort_ltv(
         .filter(F.col("day_number") >= 0)
     )
     keys = ["ads_campaign", "cohort_week"]
-    by_day = paid.groupBy(*keys, "day_number").agg(F.sum("order_value").alias("revenue"))
-    first_paid = (
-        paid.groupBy(*keys, "user_id")
-        .agg(F.min("day_number").alias("day_number"))
-        .groupBy(*keys, "day_number")
-        .agg(F.count(F.lit(1)).alias("payers"))
+    within = (
+        paid.filter(F.col("day_number") < max(int(h) for h in horizons))
+        .groupBy(*keys, "user_id", "day_number")
+        .agg(F.sum("order_value").alias("revenue"))
+        .select(*keys, "user_id", "day_number", "revenue", F.explode(spans).alias("horizon_days"))
+        .filter(F.col("day_number") < F.col("horizon_days"))
+        .groupBy(*keys, "horizon_days")
+        .agg(F.sum("revenue").alias("_revenue"), F.count_distinct("user_id").alias("_payers"))
     )
-
-    def upto(df: DataFrame, col: str, name: str) -> DataFrame:
-        return (
-            df.select(*keys, "day_number", col, F.explode(spans).alias("horizon_days"))
-            .filter(F.col("day_number") < F.col("horizon_days"))
-            .groupBy(*keys, "horizon_days")
-            .agg(F.sum(col).alias(name))
-        )
-
     grid = sizes.select(*keys, "members", F.explode(spans).alias("horizon_days"))
     return (
-        grid.join(upto(by_day, "revenue", "_revenue"), [*keys, "horizon_days"], "left")
-        .join(upto(first_paid, "payers", "_payers"), [*keys, "horizon_days"], "left")
+        grid.join(within, [*keys, "horizon_days"], "left")
         .select(
             *keys,
             F.col("horizon_days").cast("int").alias("horizon_days"),
