@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deliverlens.functions.dates import day, iso_weekday, micros_between, minutes_between
-from deliverlens.functions.numeric import percent, ratio
+from deliverlens.functions.numeric import money_sum, percent, ratio
 from deliverlens.operators.activity import active_couriers_per_day, daily_user_activity
 from deliverlens.operators.durations import order_delivery_duration
 from deliverlens.operators.series import with_grand_total
 from deliverlens.operators.orders import (
     exclude_cancelled,
+    order_flags,
     order_status,
+    priced,
+    unit_counts,
     valid_orders,
     with_cancelled_flag,
 )
@@ -345,3 +348,48 @@ def courier_shift_utilisation(courier_actions: DataFrame) -> DataFrame:
         percent("_busy", F.when(span > 0, span)).alias("utilisation"),
         "delivered_orders",
     ).orderBy("courier_id", "date")
+
+
+def hourly_order_value(delivery_orders: DataFrame, products: DataFrame, user_actions: DataFrame) -> DataFrame:
+    """Orders, revenue and average check by hour of creation.
+
+    Counts orders of ``delivery_orders`` that have a ``create_order`` row
+    and are never cancelled, by the hour of their ``creation_time``.
+    ``revenue`` sums known prices over their basket elements (NULL when
+    nothing is priced), ``average_check`` divides it by the orders with
+    at least one priced element, and ``revenue_share`` is the hour's
+    percent of all hours' revenue.  Couriers are staffed by hour; this
+    shows where the value, not just the count, of orders falls.  The log
+    is reduced to one status row per order before the join, and baskets
+    are priced per (hour, order, product) before summing.
+    """
+    kept = order_flags(user_actions).filter(F.col("created") & ~F.col("cancelled")).select("order_id")
+    orders = delivery_orders.select(
+        "order_id", "product_ids", F.hour("creation_time").cast("int").alias("hour")
+    ).join(kept, "order_id", "left_semi")
+    counts = orders.select("hour", "order_id").distinct().groupBy("hour").agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders")
+    )
+    values = (
+        priced(unit_counts(orders, ("hour", "order_id")), products, "inner")
+        .groupBy("hour", "order_id")
+        .agg(F.sum("value").alias("_value"), F.count("price").alias("_priced"))
+        .groupBy("hour")
+        .agg(
+            money_sum("_value").alias("revenue"),
+            F.count_if(F.col("_priced") > 0).cast("bigint").alias("valued_orders"),
+        )
+    )
+    rows = counts.join(values, "hour", "left")
+    return (
+        with_grand_total(rows, "revenue", "_total")
+        .select(
+            "hour",
+            "orders",
+            F.coalesce("valued_orders", F.lit(0)).cast("bigint").alias("valued_orders"),
+            "revenue",
+            ratio("revenue", F.when(F.col("valued_orders") > 0, F.col("valued_orders"))).alias("average_check"),
+            percent("revenue", "_total").alias("revenue_share"),
+        )
+        .orderBy(F.col("hour").asc_nulls_first())
+    )
