@@ -224,6 +224,10 @@ def hourly_order_value(spark: SparkSession, path: str) -> DataFrame:
     return operations.hourly_order_value(t.delivery_orders, t.products, t.user_actions)
 
 
+def courier_idle_gaps(spark: SparkSession, path: str) -> DataFrame:
+    return operations.courier_idle_gaps(load_tables(spark, path).courier_actions)
+
+
 def weekday_hour_load(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
     return operations.weekday_hour_load(t.delivery_orders, t.user_actions)

@@ -393,3 +393,66 @@ def hourly_order_value(delivery_orders: DataFrame, products: DataFrame, user_act
         )
         .orderBy(F.col("hour").asc_nulls_first())
     )
+
+
+def courier_idle_gaps(courier_actions: DataFrame) -> DataFrame:
+    """Per courier and date: the waits between a delivery and the courier's next acceptance.
+
+    For every distinct ``deliver_order`` time of a courier, the gap runs
+    to the courier's first ``accept_order`` at or after it on the same
+    calendar date; a delivery with no later acceptance that date ends
+    the shift and has no gap.  Events without a time are ignored.  Rows: courier-dates with a delivery, with
+    the number of gaps, their total and the longest, in minutes
+    (``idle_minutes`` 0 and ``longest_gap_minutes`` NULL without gaps).
+    Long gaps show dispatch slack: couriers free while orders wait.
+
+    A window over all events of a courier and date would put a fleet
+    account holding a large share of the rows into one task.  Instead
+    the next acceptance is found in two steps: inside the delivery's
+    clock hour by a window over that hour's events, else as the first
+    acceptance of a later hour of the date, by a window over at most 24
+    hourly rows.
+    """
+    events = (
+        courier_actions.filter(F.col("action").isin(ACCEPT_ORDER, DELIVER_ORDER) & F.col("time").isNotNull())
+        .select(
+            "courier_id",
+            "time",
+            (F.col("action") == ACCEPT_ORDER).alias("accept"),
+        )
+        .distinct()
+        .withColumn("date", day("time"))
+        .withColumn("hour", F.date_trunc("hour", "time"))
+    )
+    keys = ["courier_id", "date"]
+    later_in_hour = (
+        Window.partitionBy(*keys, "hour")
+        .orderBy("time", "accept")
+        .rowsBetween(1, Window.unboundedFollowing)
+    )
+    within = events.withColumn(
+        "_next_here", F.min(F.when(F.col("accept"), F.col("time"))).over(later_in_hour)
+    )
+    hours = events.groupBy(*keys, "hour").agg(F.min(F.when(F.col("accept"), F.col("time"))).alias("_first"))
+    later_hours = Window.partitionBy(*keys).orderBy("hour").rowsBetween(1, Window.unboundedFollowing)
+    hours = hours.select(*keys, "hour", F.min("_first").over(later_hours).alias("_next_later"))
+    gaps = (
+        within.filter(~F.col("accept"))
+        .join(hours, [*keys, "hour"])
+        .select(*keys, micros_between("time", F.coalesce("_next_here", "_next_later")).alias("_gap"))
+    )
+    return (
+        gaps.groupBy(*keys)
+        .agg(
+            F.count("_gap").cast("bigint").alias("gaps"),
+            F.sum("_gap").alias("_idle"),
+            F.max("_gap").alias("_longest"),
+        )
+        .select(
+            *keys,
+            "gaps",
+            F.round((F.coalesce("_idle", F.lit(0)) / F.lit(60_000_000.0)).cast("double"), 2).alias("idle_minutes"),
+            F.round((F.col("_longest") / F.lit(60_000_000.0)).cast("double"), 2).alias("longest_gap_minutes"),
+        )
+        .orderBy(*keys)
+    )
