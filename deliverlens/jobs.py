@@ -228,6 +228,10 @@ def courier_idle_gaps(spark: SparkSession, path: str) -> DataFrame:
     return operations.courier_idle_gaps(load_tables(spark, path).courier_actions)
 
 
+def courier_retention(spark: SparkSession, path: str) -> DataFrame:
+    return operations.courier_retention(load_tables(spark, path).courier_actions)
+
+
 def weekday_hour_load(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
     return operations.weekday_hour_load(t.delivery_orders, t.user_actions)

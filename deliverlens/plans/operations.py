@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -456,3 +458,54 @@ def courier_idle_gaps(courier_actions: DataFrame) -> DataFrame:
         )
         .orderBy(*keys)
     )
+
+
+def courier_retention(courier_actions: DataFrame, horizons: Sequence[int] = (7, 14, 30)) -> DataFrame:
+    """Share of couriers still delivering ``h`` days after their first delivery, per starting week.
+
+    Couriers are grouped by the Monday of the week of their first
+    ``deliver_order``.  For each horizon ``h`` a courier is *observed*
+    when the log (its latest event date) reaches ``h`` days past the
+    first delivery, and *retained* when they delivered on that day or
+    later.  ``retention`` is retained as percent of observed, NULL while
+    no courier of the week can be observed that long, so young cohorts
+    are not mistaken for lost ones.  Couriers are reduced to one row
+    each before anything is grouped, and the log's end date is a
+    one-row aggregate broadcast to every courier.
+    """
+    spans = F.array(*[F.lit(int(h)) for h in horizons])
+    couriers = (
+        courier_actions.filter((F.col("action") == DELIVER_ORDER) & F.col("time").isNotNull())
+        .groupBy("courier_id")
+        .agg(F.min(day("time")).alias("first"), F.max(day("time")).alias("last"))
+    )
+    log_end = courier_actions.agg(F.max(day("time")).alias("_end")).withColumn("_one", F.lit(1))
+    rows = (
+        couriers.withColumn("_one", F.lit(1))
+        .join(F.broadcast(log_end), "_one")
+        .select(
+            F.trunc("first", "week").alias("start_week"),
+            "first",
+            "last",
+            "_end",
+            F.explode(spans).alias("horizon_days"),
+        )
+        .withColumn("_due", F.date_add("first", F.col("horizon_days")))
+    )
+    return (
+        rows.groupBy("start_week", "horizon_days")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("couriers"),
+            F.count_if(F.col("_due") <= F.col("_end")).cast("bigint").alias("observed"),
+            F.count_if(F.col("last") >= F.col("_due")).cast("bigint").alias("retained"),
+        )
+        .select(
+            "start_week",
+            F.col("horizon_days").cast("int").alias("horizon_days"),
+            "couriers",
+            "observed",
+            "retained",
+            percent("retained", F.when(F.col("observed") > 0, F.col("observed"))).alias("retention"),
+        )
+        .orderBy("start_week", "horizon_days")
+    )

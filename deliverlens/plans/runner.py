@@ -76,6 +76,7 @@ def _reports() -> dict[str, Callable[[Tables], DataFrame]]:
         "courier_shift_utilisation": lambda t: operations.courier_shift_utilisation(t.courier_actions),
         "hourly_order_value": lambda t: operations.hourly_order_value(t.delivery_orders, t.products, t.user_actions),
         "courier_idle_gaps": lambda t: operations.courier_idle_gaps(t.courier_actions),
+        "courier_retention": lambda t: operations.courier_retention(t.courier_actions),
         "order_funnel": lambda t: operations.order_funnel(t.delivery_orders, t.user_actions, t.courier_actions),
         "weekday_hour_load": lambda t: operations.weekday_hour_load(t.delivery_orders, t.user_actions),
         "courier_daily_stats": lambda t: operations.courier_daily_stats(t.courier_actions),
