@@ -61,6 +61,11 @@ def late_cancellation_impact(spark: SparkSession, path: str) -> DataFrame:
     return revenue.late_cancellation_impact(t.delivery_orders, t.products, t.user_actions)
 
 
+def product_repeat_rate(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return revenue.product_repeat_rate(t.delivery_orders, t.products, t.user_actions)
+
+
 def product_revenue_share(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
     return revenue.product_revenue_share(t.delivery_orders, t.products, t.user_actions)

@@ -423,3 +423,57 @@ def late_cancellation_impact(
         )
         .orderBy(F.col("date").asc_nulls_first())
     )
+
+
+def product_repeat_rate(
+    delivery_orders: DataFrame, products: DataFrame, user_actions: DataFrame, window_days: int = 30
+) -> DataFrame:
+    """Per product: buyers, and the share who ordered it again within ``window_days`` of their first order of it.
+
+    Orders count when a user's ``create_order`` row names them and they
+    are never cancelled; orders without a creation time are ignored.  A
+    product counts once per order however often the basket lists it.  A
+    buyer *repeats* when at least two distinct orders of theirs with the
+    product were created from their first such order up to
+    ``window_days`` days after it.  Unknown product ids are kept with a
+    NULL name.  Rows are reduced to (user, product, order) before the
+    per-buyer first order is found, and the join back is keyed by user
+    and product, so one very active user is spread over the products
+    they bought.
+    """
+    pairs = valid_creations(user_actions).select("user_id", "order_id").distinct()
+    bought = (
+        delivery_orders.filter(F.col("creation_time").isNotNull())
+        .join(pairs, "order_id")
+        .select(
+            "user_id",
+            "order_id",
+            "creation_time",
+            F.explode(F.array_distinct("product_ids")).alias("product_id"),
+        )
+        .groupBy("user_id", "product_id", "order_id")
+        .agg(F.min("creation_time").alias("t"))
+    )
+    firsts = bought.groupBy("user_id", "product_id").agg(F.min("t").alias("_first"))
+    within = F.col("t") <= F.col("_first") + F.make_interval(days=F.lit(window_days))
+    buyers = (
+        bought.join(firsts, ["user_id", "product_id"])
+        .groupBy("user_id", "product_id")
+        .agg(F.count_if(within).alias("_orders"))
+        .groupBy("product_id")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("buyers"),
+            F.count_if(F.col("_orders") >= 2).cast("bigint").alias("repeat_buyers"),
+        )
+    )
+    return (
+        buyers.join(products.select("product_id", "name"), "product_id", "left")
+        .select(
+            "product_id",
+            F.col("name").alias("product_name"),
+            "buyers",
+            "repeat_buyers",
+            percent("repeat_buyers", "buyers").alias("repeat_rate"),
+        )
+        .orderBy(F.col("product_id").asc_nulls_first())
+    )

@@ -35,6 +35,7 @@ def _reports() -> dict[str, Callable[[Tables], DataFrame]]:
             t.delivery_orders, t.products, t.user_actions
         ),
         "new_user_revenue": lambda t: revenue.new_user_revenue(t.delivery_orders, t.products, t.user_actions),
+        "product_repeat_rate": lambda t: revenue.product_repeat_rate(t.delivery_orders, t.products, t.user_actions),
         "late_cancellation_impact": lambda t: revenue.late_cancellation_impact(
             t.delivery_orders, t.products, t.user_actions
         ),
