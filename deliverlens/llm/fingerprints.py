@@ -163,7 +163,9 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
 
     saved = scratch_dir(spark, "fingerprints")
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(run, f"doc_id {kind}, {COMPARED}, edge_text string, edge string, part int").write.parquet(saved)
+    ordered.mapInArrow(run, f"doc_id {kind}, {COMPARED}, edge_text string, edge string, part int").write.option(
+        "compression", "zstd"
+    ).parquet(saved)
     done = spark.read.parquet(saved)
 
     parts = sorted(r["part"] for r in done.where("edge = 'first'").select("part").collect())
