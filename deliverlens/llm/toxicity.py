@@ -29,8 +29,8 @@ from deliverlens.sources.sinks import scratch_dir
 #: Labelled texts that one task learns from.
 SHARD_ROWS = 4_000
 ROUNDS = 4
-#: A feature counts in a task if so many of its texts have it.
-LEAST_TEXTS = 3
+#: A feature counts in a task if one in so many of its texts has it, and at least three.
+RAREST = 500
 #: The feature that every text has.
 ALWAYS = np.uint64(0)
 
@@ -139,7 +139,7 @@ def _trainer(keys: np.ndarray, z: np.ndarray, n: np.ndarray, rates: Rates):
             texts += [distinct(x) for x in np.split(hashes[order], np.searchsorted(of_text[order], np.arange(1, len(bounds) - 1)))]
         seen = np.sort(np.concatenate(texts))
         starts = np.flatnonzero(np.concatenate([[True], seen[1:] != seen[:-1]]))
-        common = seen[starts][np.diff(np.append(starts, len(seen))) >= LEAST_TEXTS]
+        common = seen[starts][np.diff(np.append(starts, len(seen))) >= max(3, len(texts) // RAREST)]
         own = distinct(np.concatenate([keys, common]))
         own_z, own_n = np.zeros(len(own)), np.zeros(len(own))
         at = np.searchsorted(own, keys)
