@@ -25,7 +25,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from deliverlens.llm.text import blocks, inside_texts, shingle_hashes, text_bytes, word_hashes, word_spans
 
 #: Text in a group of documents and in the share of the corpus that a block of the index covers.
-GROUP_BYTES, BLOCK_BYTES = 12 << 20, 24 << 20
+GROUP_BYTES, BLOCK_BYTES = 6 << 20, 16 << 20
 
 
 def phrases(column: pa.Array, width: int) -> list[tuple[np.ndarray, np.ndarray]]:
