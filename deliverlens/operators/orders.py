@@ -156,15 +156,16 @@ def order_totals(delivery_orders: DataFrame, products: DataFrame) -> DataFrame:
     """Value and priced units of each order with at least one known element.
 
     Cancellation is not considered; orders with NULL or empty baskets or
-    only unknown ids are absent.
+    only unknown ids are absent.  Elements are priced before they are
+    summed, so one row per order is shuffled.
     """
-    units = unit_counts(delivery_orders, ("order_id",))
+    elements = delivery_orders.select("order_id", F.explode("product_ids").alias("product_id"))
     return (
-        priced(units, products, "inner")
+        elements.join(products.select("product_id", "price"), "product_id")
         .groupBy("order_id")
         .agg(
-            F.sum("value").cast("decimal(38,2)").alias("order_value"),
-            F.sum("units").cast("bigint").alias("units"),
+            F.sum("price").cast("decimal(38,2)").alias("order_value"),
+            F.count(F.lit(1)).cast("bigint").alias("units"),
         )
     )
 

@@ -63,7 +63,8 @@ def order_features(delivery_orders: DataFrame, products: DataFrame, user_actions
 
     Basket size, priced value and unknown items come from the basket;
     the customer's earlier orders and earlier cancellations are counted
-    strictly before the creation time.
+    strictly before the creation time.  An order's customer comes from its
+    creation event alone, since a cancellation event would reveal the label.
     """
     units = priced(unit_counts(delivery_orders, ("order_id",)), products, "left")
     basket = units.groupBy("order_id").agg(
@@ -72,9 +73,7 @@ def order_features(delivery_orders: DataFrame, products: DataFrame, user_actions
         F.sum(F.when(F.col("known").isNull(), F.col("units")).otherwise(0)).alias("unknown_items"),
     )
     owners = user_actions.groupBy("order_id").agg(
-        F.coalesce(
-            F.min(F.when(F.col("action") == CREATE_ORDER, F.col("user_id"))), F.min("user_id")
-        ).alias("user_id")
+        F.min(F.when(F.col("action") == CREATE_ORDER, F.col("user_id"))).alias("user_id")
     )
     orders = (
         delivery_orders.select("order_id", "creation_time")

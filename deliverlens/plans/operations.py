@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deliverlens.functions.dates import day, iso_weekday, micros_between, minutes_between
+from deliverlens.functions.dates import day, hour_start, iso_weekday, micros_between, minutes_between
 from deliverlens.functions.numeric import money_sum, percent, ratio
 from deliverlens.operators.activity import active_couriers_per_day, daily_user_activity
 from deliverlens.operators.durations import order_delivery_duration
@@ -294,7 +294,8 @@ def courier_shift_utilisation(courier_actions: DataFrame) -> DataFrame:
         )
         .filter(F.col("end") > F.col("start"))
     )
-    hours = F.sequence(F.date_trunc("hour", "start"), F.date_trunc("hour", "end"), F.expr("INTERVAL 1 HOUR"))
+    last = F.floor(micros_between(hour_start("start"), "end") / F.lit(3_600_000_000)).cast("int")
+    hours = F.transform(F.sequence(F.lit(0), last), lambda i: hour_start("start") + F.make_dt_interval(F.lit(0), i))
     pieces = (
         carried.select("courier_id", "start", "end", F.explode(hours).alias("hour"))
         .select(
@@ -424,7 +425,7 @@ def courier_idle_gaps(courier_actions: DataFrame) -> DataFrame:
         )
         .distinct()
         .withColumn("date", day("time"))
-        .withColumn("hour", F.date_trunc("hour", "time"))
+        .withColumn("hour", hour_start("time"))
     )
     keys = ["courier_id", "date"]
     later_in_hour = (

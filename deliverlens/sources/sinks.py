@@ -44,16 +44,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     Iterative jobs (model fitting, then scoring and evaluation) read the
     same features several times; a reliable checkpoint keeps them from
     re-running the joins and shuffles behind them and survives the loss
-    of the executors that computed them.  Adaptive execution may coalesce
-    small results into a single partition; those are spread over the
-    cluster's parallelism so the fitting passes run on every core.
+    of the executors that computed them.  Rows are always dealt evenly to
+    ``spark.sql.shuffle.partitions`` partitions, so the fitting passes run
+    on every core and see the same layout at every size.
     """
-    checkpoint_base(df.sparkSession)
-    saved = df.checkpoint(eager=True)
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if saved.rdd.getNumPartitions() < cores:
-        saved = saved.repartition(cores).checkpoint(eager=True)
-    return saved
+    spark = df.sparkSession
+    checkpoint_base(spark)
+    return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).checkpoint(eager=True)
 
 
 def checkpoint_base(spark: SparkSession) -> str:

@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from deliverlens.functions.numeric import percent, ratio
+from deliverlens.plans.operations import mean_minutes
 
 
 def test_ratio_rounds_half_away_from_zero(spark):
@@ -33,3 +34,15 @@ def test_vat_factor_is_exact_for_large_prices(spark):
     df = spark.createDataFrame([(Decimal("5000.00"),), (Decimal("9999.99"),)], "p decimal(18,2)")
     got = [r[0] for r in df.select(ratio(F.col("p") * 20, F.lit(120))).collect()]
     assert got == [Decimal("833.33"), Decimal("1666.67")]
+
+
+def test_ratio_of_operands_beyond_18_digits(spark):
+    df = spark.createDataFrame([(Decimal(18 * 10**24 + 3 * 10**7), Decimal(6 * 10**7))], "n decimal(38,0), d decimal(38,0)")
+    got = df.select(ratio("n", "d", 0), ratio(-F.col("n"), F.col("d"), 0), percent("d", "n")).first()
+    assert tuple(got) == (Decimal(3 * 10**17 + 1), Decimal(-3 * 10**17 - 1), Decimal("0.00"))
+
+
+def test_mean_minutes_of_long_sums(spark):
+    """The sum of the durations is 1.8 * 10**19 microseconds."""
+    df = spark.range(3).select(F.lit(6 * 10**18).alias("micros"))
+    assert df.agg(mean_minutes("micros", 2)).first()[0] == Decimal(10**11)
