@@ -25,7 +25,9 @@ from deliverlens.plans import (
     revenue,
     summary,
 )
-from deliverlens.sources.tables import load_tables
+from deliverlens.sources.schemas import SCHEMAS
+from deliverlens.sources.sinks import scratch_dir, work_dir
+from deliverlens.sources.tables import load_tables, table_path
 
 
 # Revenue and unit economics ------------------------------------------------
@@ -338,7 +340,11 @@ def campaign_summary(spark: SparkSession, path: str) -> DataFrame:
 
 
 def input_contract_check(spark: SparkSession, path: str) -> DataFrame:
-    return quality.input_contract_check(load_tables(spark, path))
+    """Rows breaking each input rule; the rows themselves go to a quarantine folder.
+
+    Fails if an id or a time is NULL.
+    """
+    return quality.check_inputs(load_tables(spark, path), scratch_dir(spark, "quarantine"))
 
 
 def event_duplicates(spark: SparkSession, path: str) -> DataFrame:
@@ -348,7 +354,6 @@ def event_duplicates(spark: SparkSession, path: str) -> DataFrame:
 
 def daily_kpi_summary(spark: SparkSession, path: str) -> DataFrame:
     """Write the dashboard summary into a fresh folder and return the written table."""
-    from deliverlens.sources.sinks import scratch_dir
 
     return summary.write_daily_kpi_summary(load_tables(spark, path), scratch_dir(spark, "daily-kpi-summary"))
 
@@ -382,59 +387,67 @@ def approx_campaign_reach(spark: SparkSession, path: str) -> DataFrame:
 
 
 # Streaming ------------------------------------------------------------------
-# Each streaming job consumes the logs under ``path`` to the end with an
-# available-now trigger, keeping its checkpoint and tables in a fresh
-# folder under the session's checkpoint folder, and returns the result.
+# Each streaming job consumes what is new in the logs under ``path`` with an
+# available-now trigger and returns the result.  Its checkpoint and tables
+# stay in one folder per input under ``spark.checkpoint.dir``, so the next
+# call continues from there.
+
+
+def _stream_dir(spark: SparkSession, path: str, name: str, *tables: str) -> str:
+    return work_dir(spark, name, [table_path(path, t) for t in tables], growing=True)
 
 
 def streaming_order_status_upsert(spark: SparkSession, path: str) -> DataFrame:
     from deliverlens.streaming.order_status import streaming_order_status_upsert as run
 
-    return run(spark, path)
+    return run(spark, path, _stream_dir(spark, path, "order-status", "user_actions", "courier_actions"))
 
 
 def streaming_daily_revenue(spark: SparkSession, path: str) -> DataFrame:
     from deliverlens.streaming.revenue import streaming_daily_revenue as run
 
-    return run(spark, path)
+    return run(spark, path, _stream_dir(spark, path, "streamed-revenue", "user_actions", "delivery_orders", "products"))
 
 
 def streaming_hourly_orders(spark: SparkSession, path: str) -> DataFrame:
     from deliverlens.streaming.audience import streaming_hourly_orders as run
 
-    return run(spark, path)
+    return run(spark, path, _stream_dir(spark, path, "hourly-orders", "user_actions"))
 
 
 def streaming_new_users(spark: SparkSession, path: str) -> DataFrame:
     from deliverlens.streaming.audience import streaming_new_users as run
 
-    return run(spark, path)
+    return run(spark, path, _stream_dir(spark, path, "new-users", "user_actions"))
 
 
 def streaming_active_couriers(spark: SparkSession, path: str) -> DataFrame:
     from deliverlens.streaming.operations import streaming_active_couriers as run
 
-    return run(spark, path)
+    return run(spark, path, _stream_dir(spark, path, "active-couriers", "courier_actions"))
 
 
 def streaming_delivery_time(spark: SparkSession, path: str) -> DataFrame:
     from deliverlens.streaming.operations import streaming_delivery_time as run
 
-    return run(spark, path)
+    return run(spark, path, _stream_dir(spark, path, "streamed-delivery-time", "courier_actions", "user_actions"))
 
 
 def incremental_daily_profit(spark: SparkSession, path: str) -> DataFrame:
     from deliverlens.streaming.incremental import incremental_daily_profit as run
 
-    return run(spark, path)
+    return run(spark, path, _stream_dir(spark, path, "incremental-profit", "delivery_orders", "products", "user_actions", "courier_actions", "vat_reduced", "cost_rates"))
 
 
 def run_all_reports(spark: SparkSession, path: str) -> DataFrame:
-    """Write every batch report for ``path`` into a fresh folder; returns the manifest."""
+    """Write every batch report for ``path`` and return the manifest.
+
+    A call after a stop writes only what is missing; once an input file has
+    changed, all reports are written anew.
+    """
     from deliverlens.plans.runner import run_all_reports as run
-    from deliverlens.sources.sinks import scratch_dir
 
-    return run(spark, path, scratch_dir(spark, "reports"))
+    return run(spark, path, work_dir(spark, "reports", [table_path(path, t) for t in SCHEMAS]))
 
 
 # Models ---------------------------------------------------------------------
@@ -444,7 +457,6 @@ def run_all_reports(spark: SparkSession, path: str) -> DataFrame:
 
 def cancellation_risk_model(spark: SparkSession, path: str) -> DataFrame:
     from deliverlens.plans.models import cancellation_risk_model as fit
-    from deliverlens.sources.sinks import scratch_dir
 
     t = load_tables(spark, path)
     return fit(t.delivery_orders, t.products, t.user_actions, scratch_dir(spark, "cancellation-risk"))
@@ -452,7 +464,6 @@ def cancellation_risk_model(spark: SparkSession, path: str) -> DataFrame:
 
 def delivery_time_model(spark: SparkSession, path: str) -> DataFrame:
     from deliverlens.plans.models import delivery_time_model as fit
-    from deliverlens.sources.sinks import scratch_dir
 
     t = load_tables(spark, path)
     return fit(t.courier_actions, t.delivery_orders, t.products, scratch_dir(spark, "delivery-time"))
@@ -460,7 +471,6 @@ def delivery_time_model(spark: SparkSession, path: str) -> DataFrame:
 
 def user_churn_model(spark: SparkSession, path: str) -> DataFrame:
     from deliverlens.plans.models import user_churn_model as fit
-    from deliverlens.sources.sinks import scratch_dir
 
     t = load_tables(spark, path)
     return fit(t.user_actions, t.delivery_orders, t.products, model_path=scratch_dir(spark, "user-churn"))

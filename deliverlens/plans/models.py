@@ -22,7 +22,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deliverlens.functions.dates import day, iso_weekday
+from deliverlens.functions.dates import day, iso_weekday, minutes_between
 from deliverlens.operators.durations import order_delivery_duration
 from deliverlens.operators.history import earlier_counts
 from deliverlens.operators.orders import (
@@ -33,7 +33,7 @@ from deliverlens.operators.orders import (
     unit_counts,
 )
 from deliverlens.sources.schemas import ACCEPT_ORDER, CANCEL_ORDER, CREATE_ORDER, DELIVER_ORDER
-from deliverlens.sources.sinks import checkpointed
+from deliverlens.sources.sinks import checkpointed, write_table
 
 SEED = 42
 
@@ -51,6 +51,14 @@ def save_model(spark: SparkSession, model: PipelineModel, path: str, metrics: di
     ).json(f"{path}/metrics")
 
 
+def save_scores(scores: DataFrame, path: str | None) -> DataFrame:
+    """``scores`` written as a table beside the model and read back, if there is a ``path``."""
+    if path is None:
+        return scores
+    write_table(scores, f"{path}/scores")
+    return scores.sparkSession.read.parquet(f"{path}/scores")
+
+
 def _auc(scored: DataFrame, label: str, raw: str = "rawPrediction") -> float:
     return BinaryClassificationEvaluator(labelCol=label, rawPredictionCol=raw).evaluate(scored)
 
@@ -137,7 +145,7 @@ def cancellation_risk_model(
             "held_out_mean_risk": stats["mean_risk"],
             "held_out_cancel_rate": stats["rate"],
         })
-    return scored.select("order_id", F.col("risk").cast("double"))
+    return save_scores(scored.select("order_id", F.col("risk").cast("double")), model_path)
 
 
 # Delivery time ---------------------------------------------------------------
@@ -205,7 +213,7 @@ def delivery_time_model(
             F.avg(F.abs(F.lit(mean) - F.col("label"))).alias("baseline"),
         ).first()
         save_model(spark, model, model_path, {"held_out_mae": err["mae"], "held_out_mae_of_mean": err["baseline"]})
-    return scored.select("order_id", F.col("predicted_minutes").cast("double"))
+    return save_scores(scored.select("order_id", F.col("predicted_minutes").cast("double")), model_path)
 
 
 # Churn -----------------------------------------------------------------------
@@ -250,7 +258,7 @@ def user_features(
         user_actions,
     ).select("user_id").distinct().withColumn("returned", F.lit(True))
     cutoff_day = F.lit(cutoff).cast("date")
-    hours_since = F.timestamp_diff("MINUTE", F.col("last_time"), start) / 60.0
+    hours_since = minutes_between(F.col("last_time"), start) / 60.0
     tenure = F.datediff(cutoff_day, day("first_time")).cast("double") + 1.0
     return (
         base.join(spend, "user_id", "left")
@@ -307,7 +315,7 @@ def user_churn_model(
     scored = model.transform(data).withColumn("churn_probability", vector_to_array("probability")[1])
     if model_path:
         save_model(spark, model, model_path, {"held_out_auc": _auc(scored.filter(held_out("user_id")), "label")})
-    return scored.select("user_id", F.col("churn_probability").cast("double"))
+    return save_scores(scored.select("user_id", F.col("churn_probability").cast("double")), model_path)
 
 
 # Revenue forecast ------------------------------------------------------------
@@ -321,6 +329,7 @@ def daily_revenue_forecast(daily: DataFrame, horizon: int = 7) -> DataFrame:
     days), the model value and whether the row is a forecast.  The series
     has one row per day, so the fit runs on a small frame.
     """
+    daily = checkpointed(daily)
     observed = daily.filter(F.col("revenue").isNotNull())
     first = observed.agg(F.min("date")).first()[0]
     last = observed.agg(F.max("date")).first()[0]

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from deliverlens.operators import activity, campaigns as campaign_ops, costs, durations, orders
-from deliverlens.plans import approximate, audience, campaigns, cohorts, operations, profit, quality, revenue, summary
+from deliverlens.plans import approximate, audience, campaigns, cohorts, models, operations, profit, quality, revenue, summary
 from deliverlens.sources.sinks import write_table
 from deliverlens.sources.tables import Tables, load_tables
 from deliverlens.streaming.sources import read_parquet_or_none
@@ -124,6 +124,15 @@ def _reports() -> dict[str, Callable[[Tables], DataFrame]]:
         ),
         "approx_top_products": lambda t: approximate.approx_top_products(t.delivery_orders, t.user_actions),
         "approx_campaign_reach": lambda t: approximate.approx_campaign_reach(t.user_actions, t.campaign_users),
+        "cancellation_risk_model": lambda t: models.cancellation_risk_model(
+            t.delivery_orders, t.products, t.user_actions
+        ),
+        "delivery_time_model": lambda t: models.delivery_time_model(t.courier_actions, t.delivery_orders, t.products),
+        "user_churn_model": lambda t: models.user_churn_model(t.user_actions, t.delivery_orders, t.products),
+        "daily_revenue_forecast": lambda t: models.daily_revenue_forecast(
+            revenue.daily_revenue(t.delivery_orders, t.products, t.user_actions).select("date", "revenue")
+        ),
+        "user_segments": lambda t: models.user_segments(t.user_actions, t.delivery_orders, t.products),
     }
 
 

@@ -8,11 +8,14 @@ is how incremental jobs update a table without touching other dates.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -76,3 +79,23 @@ def checkpoint_base(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for ``name`` under the cluster's checkpoint folder."""
     return os.path.join(checkpoint_base(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def work_dir(spark: SparkSession, name: str, inputs: list[str], growing: bool = False) -> str:
+    """The folder of job ``name`` over the Parquet tables at ``inputs``, the same on every call.
+
+    A job that keeps its progress there continues where an earlier call
+    stopped.  Once an input file is changed, added or removed, the job gets
+    a new folder and starts afresh.  With ``growing``, files may be added
+    to a table that is a folder; only a table of one file counts as changed.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_base(spark)
+    files = []
+    for path in inputs:
+        found = spark.read.format("binaryFile").load(path).select("path", "modificationTime", "length")
+        files.append(found.filter(F.col("path").endswith("/" + os.path.basename(path))) if growing else found)
+    version = reduce(DataFrame.unionByName, files).agg(
+        F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))
+    ).first()[0]
+    key = hashlib.sha256(repr((inputs, version)).encode()).hexdigest()[:16]
+    return os.path.join(base, f"{name}-{key}")

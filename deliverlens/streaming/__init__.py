@@ -1,22 +1,9 @@
 """Structured Streaming versions of the reports.
 
 Every stream reads the event logs as folders of appended Parquet files
-with their declared schemas, keeps its progress in a checkpoint and
-writes through ``foreachBatch``.  Three patterns keep the results exact
-when a micro-batch is replayed after a failure and when events arrive
-late (a cancellation can come days after the order):
-
-* per-batch partials -- each micro-batch writes its additive partial
-  aggregates into a partition named by the batch id, so a replay
-  overwrites rather than adds; the reported figures sum the partitions;
-* contribution deltas -- where a late event can move or remove an
-  order's contribution, ``applyInPandasWithState`` keeps one small
-  record per order or user and emits the old contribution with a minus
-  sign and the new one with a plus sign;
-* mergeable upserts -- per-order status is merged into a table
-  partitioned by ranges of ``order_id`` using only min/max aggregates,
-  which are idempotent, rewriting just the touched partitions.
-
-No watermark drops late rows, so state grows with the number of orders
-or users; on a cluster, use the RocksDB state store provider.
+with their declared schemas and keeps its progress in a checkpoint.  Each
+micro-batch is reduced to rows that merge by key (``merged``): the earliest
+time of a user, the flags of an order, the counts of a courier's day.
+Merging gives the same table in any order of arrival, so no row is ever
+dropped as late, and a batch replayed after a failure changes nothing.
 """

@@ -1,0 +1,83 @@
+"""Tables fed by micro-batches whose rows merge by key.
+
+Every batch writes its own folder and touches no other, so a stop loses
+nothing, a replayed batch replaces only itself, and readers never see a
+half-written table: they read the batches that the stream's checkpoint
+lists as committed and merge their rows.  Each time ``FAN_IN`` folders of
+one size are complete, one folder with their merged rows takes their
+place, so a read opens few folders however long the stream has run.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from deliverlens.streaming.sources import committed_batches
+
+FAN_IN = 16
+
+
+def spans(batches: int) -> list[tuple[int, int]]:
+    """The fewest folders, as (first, last) batch, that hold batches 0 to ``batches - 1``."""
+    size = 1
+    while size * FAN_IN <= batches:
+        size *= FAN_IN
+    found, start = [], 0
+    while start < batches:
+        while start + size > batches:
+            size //= FAN_IN
+        found.append((start, start + size - 1))
+        start += size
+    return found
+
+
+@dataclass(frozen=True)
+class MergedTable:
+    """One row per ``keys``; each column of ``merges`` combines by an aggregate whose order doesn't matter.
+
+    ``schema`` lists the keys, then the merged columns.
+    """
+
+    path: str
+    schema: str
+    keys: tuple[str, ...]
+    merges: dict[str, Callable[[str], Column]] = field(default_factory=dict)
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with one row per key."""
+        if not self.merges:
+            return rows.select(*self.keys).distinct()
+        return rows.groupBy(*self.keys).agg(*[merge(c).alias(c) for c, merge in self.merges.items()])
+
+    def append(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Save the rows of batch number ``batch``, merge folders that became complete, return the saved rows."""
+        spark = rows.sparkSession
+        self._save(rows, (batch, batch))
+        size = FAN_IN
+        while (batch + 1) % size == 0:
+            first, part = batch + 1 - size, size // FAN_IN
+            self._save(self._load(spark, [(s, s + part - 1) for s in range(first, batch + 1, part)]), (first, batch))
+            size *= FAN_IN
+        return self._load(spark, [(batch, batch)])
+
+    def before(self, spark: SparkSession, batch: int) -> DataFrame:
+        """Rows of all batches before number ``batch``, not yet merged."""
+        return self._load(spark, spans(batch))
+
+    def read(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        """The table as of the last batch committed in ``checkpoint``."""
+        return self.combine(self.before(spark, committed_batches(spark, checkpoint)))
+
+    def _save(self, rows: DataFrame, span: tuple[int, int]) -> None:
+        # Sorted rows let a filter on the first key skip most of a large file.
+        saved = self.combine(rows).sortWithinPartitions(*self.keys)
+        saved.write.mode("overwrite").parquet(f"{self.path}/{span[0]}-{span[1]}")
+
+    def _load(self, spark: SparkSession, wanted: list[tuple[int, int]]) -> DataFrame:
+        if not wanted:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(*[f"{self.path}/{a}-{b}" for a, b in wanted])

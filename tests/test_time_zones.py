@@ -3,9 +3,10 @@
 import pytest
 
 from deliverlens import jobs
+from deliverlens.streaming.audience import streaming_hourly_orders
 
 
-@pytest.mark.parametrize("job", [jobs.courier_shift_utilisation, jobs.courier_idle_gaps, jobs.streaming_hourly_orders])
+@pytest.mark.parametrize("job", [jobs.courier_shift_utilisation, jobs.courier_idle_gaps, streaming_hourly_orders])
 def test_rows_are_equal_in_a_zone_with_a_skipped_hour(spark, sf0001, job):
     """Santiago skipped the hour after midnight on 2022-09-11."""
     utc = sorted(map(str, job(spark, sf0001).collect()))
