@@ -18,6 +18,7 @@ from deliverlens.plans import (
     approximate,
     audience,
     campaigns,
+    catalogue,
     cohorts,
     operations,
     profit,
@@ -386,6 +387,39 @@ def approx_campaign_reach(spark: SparkSession, path: str) -> DataFrame:
     return approximate.approx_campaign_reach(t.user_actions, t.campaign_users)
 
 
+# Catalogue, baskets and contribution -----------------------------------------
+
+
+def order_reorder_interval_by_product(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return catalogue.order_reorder_interval_by_product(t.delivery_orders, t.user_actions)
+
+
+def products_bought_together(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return catalogue.products_bought_together(t.delivery_orders, t.user_actions)
+
+
+def catalogue_product_groups(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return catalogue.catalogue_product_groups(t.products, t.vat_reduced)
+
+
+def order_contribution(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return profit.order_contribution(t.delivery_orders, t.products, t.user_actions, t.courier_actions, t.vat_reduced, t.cost_rates)
+
+
+def courier_order_minutes_by_hour(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return operations.courier_order_minutes_by_hour(t.courier_actions, t.user_actions)
+
+
+def campaign_incremental_revenue(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return campaigns.campaign_incremental_revenue(t.delivery_orders, t.products, t.user_actions, t.campaign_users, t.campaign_budgets)
+
+
 # Streaming ------------------------------------------------------------------
 # Each streaming job consumes what is new in the logs under ``path`` with an
 # available-now trigger and returns the result.  Its checkpoint and tables

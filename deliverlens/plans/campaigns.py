@@ -15,11 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from deliverlens.functions.dates import day
 from deliverlens.functions.numeric import money_sum, percent, ratio
 from deliverlens.operators.activity import first_dates
 from deliverlens.operators.campaigns import buyers, campaign_members, members
 from deliverlens.operators.cohorts import cohort_activity
-from deliverlens.operators.orders import exclude_cancelled, order_totals
+from deliverlens.operators.orders import exclude_cancelled, order_totals, valid_creations
 from deliverlens.operators.series import running_total
 from deliverlens.plans.cohorts import paying_pairs
 from deliverlens.sources.schemas import CREATE_ORDER
@@ -33,6 +34,7 @@ __all__ = [
     "campaign_payback",
     "campaign_payback_day",
     "campaign_summary",
+    "campaign_incremental_revenue",
     "campaign_cohort_ltv",
 ]
 
@@ -317,3 +319,60 @@ def campaign_cohort_ltv(
         )
         .orderBy(*keys, "horizon_days")
     )
+
+
+def campaign_incremental_revenue(
+    delivery_orders: DataFrame,
+    products: DataFrame,
+    user_actions: DataFrame,
+    campaign_users: DataFrame,
+    campaign_budgets: DataFrame,
+) -> DataFrame:
+    """Revenue each campaign brought beyond what comparable outsiders spent.
+
+    Every member is expected to spend as much as the mean user outside all
+    campaigns whose first activity fell on the same date; members without
+    such a counterpart are left out.  ``incremental_roi`` is the percent of
+    the budget that the additional revenue earned on top of it.
+    """
+    pairs = valid_creations(user_actions).select("user_id", "order_id").distinct()
+    spend = pairs.join(order_totals(delivery_orders, products), "order_id").groupBy("user_id").agg(
+        F.sum("order_value").alias("spend")
+    )
+    users = (
+        user_actions.groupBy("user_id")
+        .agg(F.min(day("time")).alias("cohort"))
+        .join(spend, "user_id", "left")
+        .select("user_id", "cohort", F.coalesce("spend", F.lit(0)).cast("decimal(28,2)").alias("spend"))
+    )
+    outsiders = (
+        users.join(campaign_users, "user_id", "left_anti")
+        .groupBy("cohort")
+        .agg(F.sum("spend").cast("decimal(24,2)").alias("_spent"), F.count(F.lit(1)).cast("decimal(12,0)").alias("_users"))
+    )
+    cohorts = (
+        campaign_users.select("ads_campaign", "user_id")
+        .distinct()
+        .join(users, "user_id")
+        .groupBy("ads_campaign", "cohort")
+        .agg(F.count(F.lit(1)).alias("members"), F.sum("spend").alias("revenue"))
+    )
+    # The quotients keep many places, so the one rounding at the end is right.
+    expected = F.sum(F.col("members") * (F.col("_spent") / F.col("_users")))
+    totals = (
+        cohorts.join(outsiders, "cohort")
+        .groupBy("ads_campaign")
+        .agg(
+            F.sum("members").alias("members"),
+            money_sum("revenue").alias("revenue"),
+            F.round(F.round(expected, 6), 2).cast("decimal(38,2)").alias("expected_revenue"),
+        )
+        .withColumn("incremental_revenue", (F.col("revenue") - F.col("expected_revenue")).cast("decimal(38,2)"))
+    )
+    budgets = campaign_budgets.select("ads_campaign", "budget")
+    return (
+        totals.join(budgets, "ads_campaign", "left")
+        .withColumn("incremental_roi", percent(F.col("incremental_revenue") - F.col("budget"), F.col("budget")))
+        .drop("budget")
+        .orderBy("ads_campaign")
+    )

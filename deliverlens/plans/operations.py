@@ -265,6 +265,85 @@ def order_funnel(delivery_orders: DataFrame, user_actions: DataFrame, courier_ac
     ).orderBy(F.col("date").asc_nulls_first())
 
 
+def carried_by_hour(carried: DataFrame) -> DataFrame:
+    """Carrying intervals (``courier_id``, ``start``, ``end``) cut at clock hours.
+
+    One row per courier, ``hour`` and piece start ``lo``: the latest end
+    ``hi``, ``held``, the summed length of all pieces that start there, and
+    ``busy``, the part up to ``hi`` that no earlier piece covers, both in
+    microseconds.  Summed over a courier, ``busy`` is the length of the
+    union.  Pieces are ordered within one minute of one courier only; what
+    the earlier minutes of the hour cover is handed on as one time, so a
+    fleet account with a large share of the rows is spread over many tasks.
+    """
+    last = F.floor(micros_between(hour_start("start"), "end") / F.lit(3_600_000_000)).cast("int")
+    hours = F.transform(F.sequence(F.lit(0), last), lambda i: hour_start("start") + F.make_dt_interval(F.lit(0), i))
+    keys = ["courier_id", "hour"]
+    pieces = (
+        carried.select("courier_id", "start", "end", F.explode(hours).alias("hour"))
+        .select(
+            *keys,
+            F.greatest("start", "hour").alias("lo"),
+            F.least("end", F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hi"),
+        )
+        .filter(F.col("hi") > F.col("lo"))
+        .groupBy(*keys, "lo")
+        .agg(F.max("hi").alias("hi"), F.sum(micros_between("lo", "hi")).alias("held"))
+        .withColumn("minute", F.minute("lo"))
+    )
+    earlier = Window.partitionBy(*keys).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = (
+        pieces.groupBy(*keys, "minute")
+        .agg(F.max("hi").alias("_hi"))
+        .select(*keys, "minute", F.max("_hi").over(earlier).alias("_earlier"))
+    )
+    before = Window.partitionBy(*keys, "minute").orderBy("lo").rowsBetween(Window.unboundedPreceding, -1)
+    uncovered_from = F.greatest("lo", "_earlier", "_before")
+    return (
+        pieces.withColumn("_before", F.max("hi").over(before))
+        .join(minutes, [*keys, "minute"])
+        .select(*keys, "lo", "hi", "held", F.greatest(micros_between(uncovered_from, F.col("hi")), F.lit(0)).alias("busy"))
+    )
+
+
+def courier_order_minutes_by_hour(courier_actions: DataFrame, user_actions: DataFrame) -> DataFrame:
+    """Per hour of day: mean delivery minutes and orders in hand per busy courier.
+
+    Never-cancelled orders only, pooled over all dates.  ``orders`` counts
+    delivered orders by the hour of their first acceptance and
+    ``mean_minutes`` is their mean time to the last delivery.  A courier has
+    an order in hand from their own first acceptance to their own last
+    delivery of it; ``orders_in_hand`` divides the time orders were in hand
+    during the hour by the time couriers had at least one.  High values
+    show the hours when couriers carry too much.
+    """
+    kept = exclude_cancelled(courier_actions, user_actions)
+    delivered = (
+        order_delivery_duration(kept)
+        .filter(F.col("micros").isNotNull())
+        .groupBy(F.hour("accepted_at").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("orders"), mean_minutes("micros", 2).alias("mean_minutes"))
+    )
+    carried = (
+        kept.groupBy("courier_id", "order_id")
+        .agg(
+            F.min(F.when(F.col("action") == ACCEPT_ORDER, F.col("time"))).alias("start"),
+            F.max(F.when(F.col("action") == DELIVER_ORDER, F.col("time"))).alias("end"),
+        )
+        .filter(F.col("end") > F.col("start"))
+    )
+    in_hand = (
+        carried_by_hour(carried)
+        .groupBy(F.hour("hour").alias("hour"))
+        .agg(ratio(F.sum("held"), F.sum("busy")).alias("orders_in_hand"))
+    )
+    return (
+        delivered.join(in_hand, "hour", "full")
+        .select("hour", F.coalesce("orders", F.lit(0)).alias("orders"), "mean_minutes", "orders_in_hand")
+        .orderBy("hour")
+    )
+
+
 def courier_shift_utilisation(courier_actions: DataFrame) -> DataFrame:
     """Per courier and date: the shift span and the share of it spent carrying an order.
 
@@ -279,12 +358,6 @@ def courier_shift_utilisation(courier_actions: DataFrame) -> DataFrame:
     the next date).  ``utilisation`` is busy time as percent of the
     shift, NULL for a shift of zero length; ``delivered_orders`` counts
     carried orders delivered on the date.
-
-    The union would normally need a window over all intervals of a
-    courier and date.  To keep a fleet account with a large share of the
-    rows from landing in one task, each interval is cut at clock hours
-    and the union is taken per (courier, hour): a window then orders at
-    most one hour of one courier's pieces, and the hours add up exactly.
     """
     carried = (
         courier_actions.groupBy("courier_id", "order_id")
@@ -294,30 +367,11 @@ def courier_shift_utilisation(courier_actions: DataFrame) -> DataFrame:
         )
         .filter(F.col("end") > F.col("start"))
     )
-    last = F.floor(micros_between(hour_start("start"), "end") / F.lit(3_600_000_000)).cast("int")
-    hours = F.transform(F.sequence(F.lit(0), last), lambda i: hour_start("start") + F.make_dt_interval(F.lit(0), i))
-    pieces = (
-        carried.select("courier_id", "start", "end", F.explode(hours).alias("hour"))
-        .select(
-            "courier_id",
-            "hour",
-            F.greatest("start", "hour").alias("lo"),
-            F.least("end", F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hi"),
-        )
-        .filter(F.col("hi") > F.col("lo"))
-    )
-    before = (
-        Window.partitionBy("courier_id", "hour")
-        .orderBy("lo", "hi")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    covered_to = F.max("hi").over(before)
-    fresh = micros_between(F.greatest("lo", F.coalesce(covered_to, F.col("lo"))), F.col("hi"))
     busy = (
-        pieces.withColumn("_new", F.greatest(fresh, F.lit(0)))
+        carried_by_hour(carried)
         .groupBy("courier_id", day("hour").alias("date"))
         .agg(
-            F.sum("_new").alias("_busy"),
+            F.sum("busy").alias("_busy"),
             F.min("lo").alias("_lo"),
             F.max("hi").alias("_hi"),
         )

@@ -14,10 +14,11 @@ from deliverlens.operators.costs import (
     product_vat,
     with_rates,
 )
-from deliverlens.operators.orders import unit_counts, valid_orders
+from deliverlens.operators.orders import unit_counts, valid_orders, with_cancelled_flag
 from deliverlens.operators.series import running_total
+from deliverlens.sources.schemas import DELIVER_ORDER
 
-__all__ = ["item_vat", "daily_operating_costs", "daily_profit", "daily_profit_base", "courier_bonus_payroll"]
+__all__ = ["item_vat", "daily_operating_costs", "daily_profit", "daily_profit_base", "courier_bonus_payroll", "order_contribution"]
 
 
 def daily_operating_costs(
@@ -120,3 +121,54 @@ def courier_bonus_payroll(courier_actions: DataFrame, cost_rates: DataFrame, bon
     return with_rates(earned, cost_rates).select(
         "courier_id", "date", "deliveries", F.col("bonus_cost").cast("decimal(38,2)").alias("amount")
     )
+
+
+def order_contribution(
+    delivery_orders: DataFrame,
+    products: DataFrame,
+    user_actions: DataFrame,
+    courier_actions: DataFrame,
+    vat_reduced: DataFrame,
+    cost_rates: DataFrame,
+) -> DataFrame:
+    """What each order earns after VAT, assembly and delivery; it may be negative.
+
+    Cancelled orders have no revenue, tax or assembly cost, but deliveries
+    made for them still cost.  A cost whose rate is missing on its date is
+    NULL, and the contribution with it.  Shows the baskets, hours and
+    customers that lose money.
+    """
+    amounts = (
+        valid_orders(delivery_orders, user_actions)
+        .select("order_id", F.explode("product_ids").alias("product_id"))
+        .join(product_vat(products, vat_reduced).select("product_id", "price", "vat"), "product_id")
+        .groupBy("order_id")
+        .agg(money_sum("price").alias("revenue"), money_sum("vat").alias("tax"))
+    )
+    trips = (
+        courier_actions.filter(F.col("action") == DELIVER_ORDER)
+        .groupBy("order_id", day("time").alias("date"))
+        .agg(F.count(F.lit(1)).alias("trips"))
+    )
+    cost = F.col("trips") * F.col("delivery_cost")
+    deliveries = (
+        with_rates(trips, cost_rates)
+        .groupBy("order_id")
+        .agg(F.when(F.bool_and(cost.isNotNull()), money_sum(cost)).alias("delivery"), F.lit(True).alias("delivered"))
+    )
+    dated = with_cancelled_flag(delivery_orders.select("order_id", day("creation_time").alias("date")), user_actions)
+    none = F.lit(0).cast("decimal(38,2)")
+    return (
+        with_rates(dated, cost_rates)
+        .join(amounts, "order_id", "left")
+        .join(deliveries, "order_id", "left")
+        .select(
+            "order_id",
+            "date",
+            F.coalesce("revenue", none).alias("revenue"),
+            F.coalesce("tax", none).alias("tax"),
+            F.when(F.col("cancelled"), none).otherwise(F.col("assembly_cost").cast("decimal(38,2)")).alias("assembly"),
+            F.when(F.col("delivered"), F.col("delivery")).otherwise(none).alias("delivery"),
+        )
+        .withColumn("contribution", (F.expr("revenue - tax - assembly - delivery")).cast("decimal(38,2)"))
+    )

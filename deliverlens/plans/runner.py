@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from deliverlens.operators import activity, campaigns as campaign_ops, costs, durations, orders
-from deliverlens.plans import approximate, audience, campaigns, cohorts, models, operations, profit, quality, revenue, summary
+from deliverlens.plans import approximate, audience, campaigns, catalogue, cohorts, models, operations, profit, quality, revenue, summary
 from deliverlens.sources.sinks import write_table
 from deliverlens.sources.tables import Tables, load_tables
 from deliverlens.streaming.sources import read_parquet_or_none
@@ -124,6 +124,20 @@ def _reports() -> dict[str, Callable[[Tables], DataFrame]]:
         ),
         "approx_top_products": lambda t: approximate.approx_top_products(t.delivery_orders, t.user_actions),
         "approx_campaign_reach": lambda t: approximate.approx_campaign_reach(t.user_actions, t.campaign_users),
+        "order_reorder_interval_by_product": lambda t: catalogue.order_reorder_interval_by_product(
+            t.delivery_orders, t.user_actions
+        ),
+        "products_bought_together": lambda t: catalogue.products_bought_together(t.delivery_orders, t.user_actions),
+        "catalogue_product_groups": lambda t: catalogue.catalogue_product_groups(t.products, t.vat_reduced),
+        "order_contribution": lambda t: profit.order_contribution(
+            t.delivery_orders, t.products, t.user_actions, t.courier_actions, t.vat_reduced, t.cost_rates
+        ),
+        "courier_order_minutes_by_hour": lambda t: operations.courier_order_minutes_by_hour(
+            t.courier_actions, t.user_actions
+        ),
+        "campaign_incremental_revenue": lambda t: campaigns.campaign_incremental_revenue(
+            t.delivery_orders, t.products, t.user_actions, t.campaign_users, t.campaign_budgets
+        ),
         "cancellation_risk_model": lambda t: models.cancellation_risk_model(
             t.delivery_orders, t.products, t.user_actions
         ),
