@@ -39,16 +39,16 @@ from deliverlens.llm.text import blocks, distinct, stretch_hashes, word_spans
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 #: Entries after which a worker forgets its remembered words or pairs.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 
 #: Words from this many characters on are not remembered.
 LONG = 48
 
 #: Stretches of text after which a worker empties its table of them.
-STRETCHES = 2_000_000
+STRETCHES = 1_000_000
 
 #: Bytes of text encoded, and stretches hashed, at a time.
-ENCODED_BYTES = 8 << 20
+ENCODED_BYTES = 4 << 20
 HASHED = 1 << 17
 
 _NEVER = 1 << 60
