@@ -14,6 +14,9 @@ exactly, as products of incidence matrices in blocks of bounded size, so
 no link is lost, and only a spanning forest of links leaves a task: pairs
 within a group are never written out, however large it is.
 
+Documents are told apart by a number that each row gets once and keeps, so
+repeated rows and rows with a null ``doc_id`` count like all others.
+
 With 32 bands of 5 registers, two documents at a similarity of 0.8 share
 no band with a probability of about 3 in a million.
 """
@@ -78,27 +81,28 @@ SIGNATURE = "n_shingles bigint, sum_a bigint, sum_b bigint, signature binary"
 
 
 def signatures(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id``, size of the shingle set, two checksums of it, and the signature (null if empty)."""
+    """``row_id``, ``doc_id``, size of the shingle set, two checksums of it, and the signature (null if empty)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 rows = batch.slice(first, 500)
-                sets = list(shingle_sets(rows.column(1), width))
+                sets = list(shingle_sets(rows.column(2), width))
                 full = [s for s in sets if len(s)]
                 found = iter(registers(full) if full else ())
                 yield pa.record_batch(
                     [
                         rows.column(0),
+                        rows.column(1),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
                         pa.array(np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
                         pa.array([next(found).tobytes() if len(s) else None for s in sets], pa.binary()),
                     ],
-                    names=["doc_id", "n_shingles", "sum_a", "sum_b", "signature"],
+                    names=["row_id", "doc_id", "n_shingles", "sum_a", "sum_b", "signature"],
                 )
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, " + SIGNATURE)
+    return docs.select("row_id", F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "row_id bigint, doc_id bigint, " + SIGNATURE)
 
 
 def candidates(sets: DataFrame, least: float) -> DataFrame:
@@ -188,13 +192,35 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     with A-Z lower-cased.  Two documents are linked if the intersection of
     their sets of ``width``-word shingles is at least ``percent`` per cent
     of the union.  Columns: ``doc_id``, ``n_shingles``, ``component_id``
-    (the smallest id that links lead to) and ``kept`` (whether that is the
-    document itself).  A text without words has no shingles and no links.
+    (the smallest id that links lead to) and ``kept`` (whether this is the
+    one row of its component to keep: the one with that id, or the first of
+    several).  A null id comes after all others.  A text without words has
+    no shingles and no links.
     """
+    return _row_groups(_numbered(docs.select("doc_id", "text")), width, percent).drop("row_id")
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicates`` keeps, with all columns."""
+    numbered = _numbered(docs)
+    kept = _row_groups(numbered, width, percent).where("kept").select("row_id")
+    return numbered.join(kept, "row_id", "left_semi").select(docs.columns)
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``row_id``, saved, so that every later read finds the same numbers."""
+    return docs.sparkSession.read.parquet(_saved(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered"))
+
+
+def _row_groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``near_duplicates`` of numbered ``docs``, with ``row_id``."""
     spark = docs.sparkSession
     signed = spark.read.parquet(_saved(signatures(docs, width), "signatures"))
     same = ["n_shingles", "sum_a", "sum_b"]
-    sets = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id"), F.min_by("signature", "doc_id").alias("signature"))
+    sets = signed.where("n_shingles > 0").groupBy(*same).agg(
+        F.min("row_id").alias("id"), F.min_by("signature", "row_id").alias("signature"),
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")).alias("first"),
+    )
     sets = spark.read.parquet(_saved(sets, "sets"))
 
     families = components(candidates(sets, percent / 100)).withColumnRenamed("component", "family")
@@ -209,7 +235,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         "id", "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
         F.expr("if(blocks = 1, pmod(xxhash64(family), 4096), -1 - family)").alias("cell"),
     )
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").join(families.select("id"), "id", "left_semi")
+    texts = docs.select(F.col("row_id").alias("id"), "text").join(families.select("id"), "id", "left_semi")
     texts = spark.read.parquet(_saved(texts, "texts"))
     confirmed = (
         cells.join(texts, "id").groupBy("cell", "low", "high")
@@ -217,10 +243,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
     groups = components(confirmed)
 
-    reached = sets.select(*same, "id").join(groups, "id", "left").select(*same, F.coalesce("component", "id").alias("component"))
-    found = signed.select("doc_id", *same).join(reached, same, "left")
-    found = found.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
-    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    reached = sets.select(*same, "id", "first").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    firsts = reached.groupBy("component").agg(F.min("first").alias("first"))
+    reached = reached.select(*same, "component").join(firsts, "component").select(*same, "first")
+    found = signed.select("row_id", "doc_id", *same).join(reached, same, "left")
+    return found.select(
+        "row_id", "doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"),
+        F.coalesce(F.col("first.row_id") == F.col("row_id"), F.lit(True)).alias("kept"),
+    )
 
 
 def _saved(df: DataFrame, name: str) -> str:

@@ -14,3 +14,12 @@ def test_each_stage_takes_what_the_one_before_kept(spark, sf0001):
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf0001)
     assert packed.select("doc_id").distinct().count() == left
     assert packed.count() == corpus_pipeline.run(spark, sf0001).count()
+
+
+def test_one_copy_of_repeated_and_unnamed_rows_stays_whole(spark, sf0001):
+    """Made-up texts, with one row repeated under its id and another under no id."""
+    texts = [" ".join(f"{name}{i}" for i in range(70)) for name in ("one", "two", "three", "four")]
+    rows = [(7, texts[0]), (7, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (9, texts[2]), (7, texts[3])]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id bigint, text string, n_chars int").repartition(3)
+    kept = corpus_pipeline.cut_repeats(spark, corpus_pipeline.drop_near_duplicates(spark, docs, sf0001), sf0001).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted([(texts[0], 7), (texts[1], None), (texts[2], 9), (texts[3], 7)])
