@@ -9,12 +9,14 @@ table that travels to every task.
 
 ``fit`` takes at most ``sample_rows`` labelled texts, chosen by a hash of
 their id, and deals them to tasks by ``SHARD_ROWS``.  Each task learns from its
-share, the states are averaged, and the next round starts from the
-average.  Scoring reads every text once, without a shuffle.
+share, the states are averaged feature by feature, and the next round starts
+from the average.  The states stay in tables of the checkpoint folder; only the
+final weights other than zero are collected.  Scoring reads every text once, without a shuffle.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,12 +31,15 @@ from deliverlens.sources.sinks import scratch_dir
 #: Labelled texts that one task learns from.
 SHARD_ROWS = 4_000
 ROUNDS = 4
-#: A feature counts in a task if one in so many of its texts has it, and at least three.
-RAREST = 500
+#: A feature counts in a task if so many of its texts have it, however many texts there are.
+LEAST_TEXTS = 3
 #: The feature that every text has.
 ALWAYS = np.uint64(0)
 
 
+STATE = "feature bigint, z double, n double"
+
+
 @dataclass(frozen=True)
 class Rates:
     """Learning rate, its smoothing and the L1 and L2 penalties of FTRL-proximal."""
@@ -111,26 +116,32 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample_rows: i
     shards = -(-sample.count() // SHARD_ROWS) or 1
     sample = sample.withColumn("shard", F.expr(f"pmod(xxhash64(doc_id, 1), {shards})"))
 
-    keys, z, n = np.array([ALWAYS]), np.zeros(1), np.zeros(1)
-    for _ in range(ROUNDS):
-        states = sample.groupBy("shard").applyInArrow(_trainer(keys, z, n, rates), "keys binary, z binary, n binary").collect()
-        if not states:
-            break
-        parts = [[np.frombuffer(r[c], t) for c, t in (("keys", np.uint64), ("z", float), ("n", float))] for r in states]
-        keys = distinct(np.concatenate([p[0] for p in parts]))
-        z, n = np.zeros(len(keys)), np.zeros(len(keys))
-        for own, own_z, own_n in parts:
-            at = np.searchsorted(keys, own)
-            z[at] += own_z / len(parts)
-            n[at] += own_n / len(parts)
-    weights = rates.weights(z, n)
-    return Model(keys[weights != 0], weights[weights != 0])
-
-
-def _trainer(keys: np.ndarray, z: np.ndarray, n: np.ndarray, rates: Rates):
+    used = sample.select(F.col("shard").alias("to")).distinct()
+    parts, folder = used.count(), scratch_dir(spark, "states")
+    # Added in a fixed order, so that the same texts always give the same weights.
+    average = [F.expr(f"aggregate(sort_array(collect_list({x})), 0D, (total, x) -> total + x) / {parts}").alias(x) for x in ("z", "n")]
+    state = spark.createDataFrame([(int(ALWAYS), 0.0, 0.0)], STATE)
+    for number in range(ROUNDS):
+        given = state.crossJoin(F.broadcast(used)).groupBy("to")
+        learned = sample.groupBy("shard").cogroup(given).applyInArrow(_trainer(rates), STATE)
+        learned.groupBy("feature").agg(*average).write.parquet(os.path.join(folder, str(number)))
+        state = spark.read.parquet(os.path.join(folder, str(number)))
+    keys, z, n = _arrays(state.where(F.abs("z") > rates.l1).toArrow())
+    return Model(keys, rates.weights(z, n))
+
+
+def _arrays(state: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features, sorted, and their ``z`` and ``n``."""
+    keys = state.column("feature").to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], state.column("z").to_numpy()[order], state.column("n").to_numpy()[order]
+
+
+def _trainer(rates: Rates):
     """A function that learns from one shard, starting from the average state of the last round."""
 
-    def run(shard: pa.Table) -> pa.Table:
+    def run(shard: pa.Table, state: pa.Table) -> pa.Table:
+        keys, z, n = _arrays(state)
         shard = shard.sort_by("doc_id")
         texts = []
         for _, _, data, bounds in blocks(shard.column("text")):
@@ -139,7 +150,7 @@ def _trainer(keys: np.ndarray, z: np.ndarray, n: np.ndarray, rates: Rates):
             texts += [distinct(x) for x in np.split(hashes[order], np.searchsorted(of_text[order], np.arange(1, len(bounds) - 1)))]
         seen = np.sort(np.concatenate(texts))
         starts = np.flatnonzero(np.concatenate([[True], seen[1:] != seen[:-1]]))
-        common = seen[starts][np.diff(np.append(starts, len(seen))) >= max(3, len(texts) // RAREST)]
+        common = seen[starts][np.diff(np.append(starts, len(seen))) >= LEAST_TEXTS]
         own = distinct(np.concatenate([keys, common]))
         own_z, own_n = np.zeros(len(own)), np.zeros(len(own))
         at = np.searchsorted(own, keys)
@@ -151,7 +162,7 @@ def _trainer(keys: np.ndarray, z: np.ndarray, n: np.ndarray, rates: Rates):
         labels = shard.column("label").to_numpy()
         order = np.random.default_rng(len(texts)).permutation(len(texts))
         learn([numbers[i] for i in order], labels[order], own_z, own_n, rates)
-        return pa.table({name: pa.array([x.tobytes()], pa.binary()) for name, x in (("keys", own), ("z", own_z), ("n", own_n))})
+        return pa.table({"feature": own.view(np.int64), "z": own_z, "n": own_n})
 
     return run
 

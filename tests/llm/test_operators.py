@@ -165,6 +165,17 @@ def test_toxicity_on_held_out_rows(spark, nothing):
     assert [r.score for r in toxicity.score(table.limit(1), unlearned).collect()] == [0.5]
 
 
+def test_toxicity_learns_words_of_few_texts(spark):
+    """Made-up texts: 12 of 4,000 have label 1, and each of two made-up words marks six of them."""
+    rng = random.Random(3)
+    data = [(i, " ".join(rng.choice("abcdefgh") * rng.randint(1, 4) for _ in range(8)) + (f" {('zork', 'plugh')[i % 2]}" if i < 12 else ""), int(i < 12)) for i in range(4000)]
+    table = spark.createDataFrame(data, "doc_id bigint, text string, toxic int")
+    model = toxicity.fit(table, table.select("doc_id", "toxic"))
+    unseen = spark.createDataFrame([("a bb zork ccc",), ("dd plugh e",), ("a bb ccc dd e",)], "text string")
+    found = {r.text: r.score for r in toxicity.score(unseen, model).collect()}
+    assert min(found["a bb zork ccc"], found["dd plugh e"]) > 5 * found["a bb ccc dd e"]
+
+
 def test_fingerprints_tell_edits_from_other_texts(docs, nothing, rows):
     order = sorted(rows)
     following = dict(zip(order, order[1:] + order[:1]))
