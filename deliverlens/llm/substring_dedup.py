@@ -1,11 +1,11 @@
 """Removal of passages that occur more than once in a corpus.
 
-Every document is factored, in the manner of relative Lempel-Ziv, against
-an index of all documents.  The index holds a fingerprint of each phrase of
-``width`` consecutive words and is dealt out in blocks by fingerprint.  A
-factor begins at a phrase that also starts somewhere else and grows word by
-word for as long as the phrase that ends there does too, so each border of
-a factor is checked against the index.  All words in factors are removed.
+Every window of ``width`` consecutive words is hashed, and all words of
+windows whose hash occurs more than once are removed.  This takes the place
+of a relative Lempel-Ziv parse: no factor is matched against an earlier text
+or extended.  A passage of ``width`` words or more repeats exactly if all its
+windows do, so the same words are found, and where the other copy stands isn't
+needed.  The index of hashes is dealt out in blocks by hash.
 
 Documents are dealt into groups of about ``GROUP_BYTES``.  A group sends
 each block the distinct phrases it has there, sorted and packed, and gets
