@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from deliverlens.llm import bpe, fingerprints, licenses, near_dedup, packing, substring_dedup, toxicity, vector_search, warc
+from deliverlens.llm import bpe, fingerprints, licenses, mixing, near_dedup, packing, resampling, substring_dedup, toxicity, vector_search, warc
 
 
 def table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -66,3 +66,17 @@ def near_duplicate_groups(spark: SparkSession, path: str) -> DataFrame:
 def license_notices(spark: SparkSession, path: str) -> DataFrame:
     """License notices in all documents."""
     return licenses.find_notices(table(spark, path, "documents"), licenses.default_notices(spark))
+
+
+def resampled_documents(spark: SparkSession, path: str) -> DataFrame:
+    """A quarter of all documents, drawn for their likeness to the texts of ``benchmark``, and the weights of all."""
+    ranked = resampling.ranked_documents(table(spark, path, "documents"), table(spark, path, "benchmark"))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def source_mixture(spark: SparkSession, path: str) -> DataFrame:
+    """Half as many words again as all documents have, from sources that weigh 3, 1 and 2 in turn."""
+    docs = table(spark, path, "documents")
+    turn = F.expr("row_number() over (order by source nulls last) % 3")
+    weights = docs.select("source").distinct().withColumn("weight", F.when(turn == 1, 3).when(turn == 2, 1).otherwise(2))
+    return mixing.mix(docs, weights).select("document.doc_id", "size", "source_size", "target", "taken")
