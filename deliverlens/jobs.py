@@ -467,6 +467,13 @@ def streaming_delivery_time(spark: SparkSession, path: str) -> DataFrame:
     return run(spark, path, _stream_dir(spark, path, "streamed-delivery-time", "courier_actions", "user_actions"))
 
 
+def clean_event_log(spark: SparkSession, path: str) -> DataFrame:
+    """Each event of both logs once; bad rows go to a quarantine table beside the clean one."""
+    from deliverlens.streaming.clean_events import clean_event_log as run
+
+    return run(spark, path, _stream_dir(spark, path, "clean-events", "user_actions", "courier_actions", "delivery_orders"))
+
+
 def incremental_daily_profit(spark: SparkSession, path: str) -> DataFrame:
     from deliverlens.streaming.incremental import incremental_daily_profit as run
 
