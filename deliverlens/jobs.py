@@ -524,6 +524,20 @@ def daily_revenue_forecast(spark: SparkSession, path: str) -> DataFrame:
     return forecast(revenue.daily_revenue(t.delivery_orders, t.products, t.user_actions).select("date", "revenue"))
 
 
+def product_demand_forecast(spark: SparkSession, path: str) -> DataFrame:
+    from deliverlens.plans.demand import product_demand_forecast as forecast
+
+    t = load_tables(spark, path)
+    return forecast(t.delivery_orders, t.user_actions)
+
+
+def product_recommendations(spark: SparkSession, path: str) -> DataFrame:
+    from deliverlens.plans.recommendations import product_recommendations as recommend
+
+    t = load_tables(spark, path)
+    return recommend(t.delivery_orders, t.user_actions, t.products, model_path=scratch_dir(spark, "recommendations"))
+
+
 def user_segments(spark: SparkSession, path: str) -> DataFrame:
     from deliverlens.plans.models import user_segments as segment
 
