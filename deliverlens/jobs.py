@@ -415,6 +415,11 @@ def courier_order_minutes_by_hour(spark: SparkSession, path: str) -> DataFrame:
     return operations.courier_order_minutes_by_hour(t.courier_actions, t.user_actions)
 
 
+def courier_state_at_order(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return operations.courier_state_at_order(t.delivery_orders, t.courier_actions)
+
+
 def campaign_incremental_revenue(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
     return campaigns.campaign_incremental_revenue(t.delivery_orders, t.products, t.user_actions, t.campaign_users, t.campaign_budgets)
@@ -474,6 +479,13 @@ def clean_event_log(spark: SparkSession, path: str) -> DataFrame:
     return run(spark, path, _stream_dir(spark, path, "clean-events", "user_actions", "courier_actions", "delivery_orders"))
 
 
+def reach_any_period(spark: SparkSession, path: str) -> DataFrame:
+    """Approximate distinct active users of every range of dates, from saved daily summaries."""
+    from deliverlens.streaming.reach import reach_any_period as run
+
+    return run(spark, path, _stream_dir(spark, path, "daily-users", "user_actions"))
+
+
 def incremental_daily_profit(spark: SparkSession, path: str) -> DataFrame:
     from deliverlens.streaming.incremental import incremental_daily_profit as run
 

@@ -271,8 +271,8 @@ def carried_by_hour(carried: DataFrame) -> DataFrame:
     One row per courier, ``hour`` and piece start ``lo``: the latest end
     ``hi``, ``held``, the summed length of all pieces that start there, and
     ``busy``, the part up to ``hi`` that no earlier piece covers, both in
-    microseconds.  Summed over a courier, ``busy`` is the length of the
-    union.  Pieces are ordered within one minute of one courier only; what
+    microseconds.  That part begins at ``uncovered_from``.  Summed over a
+    courier, ``busy`` is the length of the union.  Pieces are ordered within one minute of one courier only; what
     the earlier minutes of the hour cover is handed on as one time, so a
     fleet account with a large share of the rows is spread over many tasks.
     """
@@ -302,7 +302,8 @@ def carried_by_hour(carried: DataFrame) -> DataFrame:
     return (
         pieces.withColumn("_before", F.max("hi").over(before))
         .join(minutes, [*keys, "minute"])
-        .select(*keys, "lo", "hi", "held", F.greatest(micros_between(uncovered_from, F.col("hi")), F.lit(0)).alias("busy"))
+        .withColumn("uncovered_from", uncovered_from)
+        .select(*keys, "lo", "hi", "held", F.greatest(micros_between("uncovered_from", "hi"), F.lit(0)).alias("busy"), "uncovered_from")
     )
 
 
@@ -344,6 +345,57 @@ def courier_order_minutes_by_hour(courier_actions: DataFrame, user_actions: Data
     )
 
 
+def courier_state_at_order(delivery_orders: DataFrame, courier_actions: DataFrame, on_duty_hours: int = 2) -> DataFrame:
+    """Per order: couriers busy and free when it was placed, and minutes until one accepted it.
+
+    A courier is on duty for ``on_duty_hours`` after each acceptance or
+    delivery, that moment included, and busy while one of these acceptances
+    is of an order that they haven't delivered yet.  Both are unions of time
+    intervals, so the number of couriers only changes where a union begins
+    or ends.  These changes and the orders are put in one series, in which
+    each order meets the sum of all changes up to its time: nothing is ever
+    joined on a range.  Intervals end with the clock hour and are taken up
+    in the next, and within an hour each minute starts from the sum of the
+    minutes before it, so no task orders more than one minute's events.
+    """
+    events = courier_actions.filter(F.col("action").isin(ACCEPT_ORDER, DELIVER_ORDER) & F.col("time").isNotNull())
+    until = F.col("time") + F.expr(f"INTERVAL '{on_duty_hours}' HOUR + INTERVAL '0.000001' SECOND")
+    duty = events.select("courier_id", F.col("time").alias("start"), until.alias("end"))
+    done = events.filter(F.col("action") == DELIVER_ORDER).groupBy("courier_id", "order_id").agg(F.min("time").alias("done"))
+    accepted = events.filter(F.col("action") == ACCEPT_ORDER)
+    carrying = (
+        accepted.join(done, ["courier_id", "order_id"], "left")
+        .select("courier_id", F.col("time").alias("start"), F.least(until, "done").alias("end"))
+        .filter(F.col("end") > F.col("start"))
+    )
+
+    def changes(intervals: DataFrame, name: str) -> DataFrame:
+        parts = carried_by_hour(intervals).filter(F.col("busy") > 0)
+        ends = F.array(F.struct(F.col("uncovered_from").alias("at"), F.lit(1).alias(name)), F.struct(F.col("hi").alias("at"), F.lit(-1).alias(name)))
+        return parts.select("hour", F.inline(ends))
+
+    placed = delivery_orders.select(hour_start("creation_time").alias("hour"), F.col("creation_time").alias("at"), "order_id")
+    series = (
+        changes(duty, "duty").unionByName(changes(carrying, "carrying"), allowMissingColumns=True).unionByName(placed, allowMissingColumns=True)
+        .withColumn("minute", F.floor(micros_between("hour", "at") / F.lit(60_000_000)))
+    )
+    earlier = Window.partitionBy("hour").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = series.groupBy("hour", "minute").agg(F.sum("duty").alias("d"), F.sum("carrying").alias("c"))
+    minutes = minutes.select("hour", "minute", F.sum("d").over(earlier).alias("duty_before"), F.sum("c").over(earlier).alias("carrying_before"))
+    # All changes at the very time of an order count, so the frame takes in rows of equal time.
+    so_far = Window.partitionBy("hour", "minute").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    at_order = (
+        series.withColumn("duty", F.sum("duty").over(so_far)).withColumn("carrying", F.sum("carrying").over(so_far))
+        .filter("order_id is not null").join(minutes, ["hour", "minute"])
+    )
+    total = lambda name: F.coalesce(name, F.lit(0)) + F.coalesce(f"{name}_before", F.lit(0))
+    waited = accepted.groupBy("order_id").agg(F.min("time").alias("accepted_at"))
+    return at_order.join(waited, "order_id", "left").select(
+        "order_id", total("carrying").alias("busy_couriers"), (total("duty") - total("carrying")).alias("free_couriers"),
+        minutes_between("at", "accepted_at").alias("wait_minutes"),
+    )
+
+
 def courier_shift_utilisation(courier_actions: DataFrame) -> DataFrame:
     """Per courier and date: the shift span and the share of it spent carrying an order.
 
