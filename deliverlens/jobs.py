@@ -25,6 +25,7 @@ from deliverlens.plans import (
     quality,
     revenue,
     summary,
+    visits,
 )
 from deliverlens.sources.schemas import SCHEMAS
 from deliverlens.sources.sinks import scratch_dir, work_dir
@@ -337,6 +338,16 @@ def campaign_summary(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def reorder_survival(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return visits.reorder_survival(t.user_actions, t.campaign_users)
+
+
+def shopping_sessions(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return visits.shopping_sessions(t.user_actions)
+
+
 # Quality and summaries ------------------------------------------------------
 
 
