@@ -17,6 +17,7 @@ from deliverlens.operators import activity, campaigns as campaign_ops, costs, du
 from deliverlens.plans import (
     approximate,
     audience,
+    baskets,
     campaigns,
     catalogue,
     cohorts,
@@ -421,6 +422,16 @@ def order_contribution(spark: SparkSession, path: str) -> DataFrame:
     return profit.order_contribution(t.delivery_orders, t.products, t.user_actions, t.courier_actions, t.vat_reduced, t.cost_rates)
 
 
+def basket_rules(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return baskets.basket_rules(t.delivery_orders, t.user_actions)
+
+
+def sales_change_points(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return baskets.sales_change_points(t.delivery_orders, t.user_actions)
+
+
 def courier_order_minutes_by_hour(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
     return operations.courier_order_minutes_by_hour(t.courier_actions, t.user_actions)
