@@ -79,6 +79,20 @@ def with_rates(daily: DataFrame, cost_rates: DataFrame) -> DataFrame:
     return daily.join(rates_by_date(daily, cost_rates), "date", "left")
 
 
+def carry_rates(daily: DataFrame, cost_rates: DataFrame) -> DataFrame:
+    """``with_rates`` for one row per date, which is computed only once.
+
+    The rows themselves are put in one series with the rate changes, so
+    nothing is joined back to them.
+    """
+    rate_cols = [c for c in cost_rates.columns if c != "valid_from"]
+    changes = cost_rates.filter(F.col("valid_from").isNotNull()).select(F.col("valid_from").alias("date"), F.struct(*rate_cols).alias("_rates"))
+    series = daily.select("date", F.struct("*").alias("_row")).unionByName(changes, allowMissingColumns=True)
+    upto = Window.orderBy("date", F.col("_row").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = series.withColumn("_rates", F.last("_rates", ignorenulls=True).over(upto)).filter(F.col("_row").isNotNull())
+    return carried.select("_row.*", "_rates.*")
+
+
 def courier_day_deliveries(courier_actions: DataFrame) -> DataFrame:
     """``deliver_order`` rows per (courier_id, date), repeats and cancelled orders counted."""
     return (
@@ -119,7 +133,7 @@ def operating_costs(
         F.coalesce("delivered", F.lit(0)).cast("bigint").alias("delivered"),
         F.coalesce("bonus_couriers", F.lit(0)).cast("bigint").alias("bonus_couriers"),
     )
-    rated = with_rates(daily, cost_rates)
+    rated = carry_rates(daily, cost_rates)
     out = rated.select(
         "date",
         "assembled",

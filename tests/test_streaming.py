@@ -7,7 +7,7 @@ from deliverlens import jobs
 from deliverlens.sources.schemas import SCHEMAS
 from deliverlens.sources.sinks import work_dir
 from deliverlens.streaming import audience, incremental, operations, order_status, revenue
-from deliverlens.streaming.merged import FAN_IN, MergedTable, spans
+from deliverlens.streaming.state import StateTable
 
 LOGS = ("user_actions", "courier_actions", "delivery_orders")
 
@@ -43,8 +43,6 @@ def rows_of(df):
 def test_two_batches_with_a_stop_between_equal_one_pass(spark, sf0001, parts, tmp_path, stream, report):
     folder, work = str(tmp_path / "tables"), str(tmp_path / "work")
     static = set(SCHEMAS) - set(LOGS)
-    if stream is revenue.streaming_daily_revenue:
-        static.add("delivery_orders")
     for name in static:
         spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
     for half in (0, 1):
@@ -62,36 +60,43 @@ def test_order_status_stays_readable_and_whole_when_a_batch_breaks_off(spark, pa
     before = rows_of(order_status.streaming_order_status_upsert(spark, folder, work))
     add(1)
 
-    append = MergedTable.append
+    save = StateTable.save
 
-    def stopped(table, rows, batch):
-        append(table, rows, batch)
-        raise RuntimeError("stopped after writing")
+    def stopped(table, rows, batch, after):
+        if after:
+            save(table, rows, batch)
+        raise RuntimeError("stopped in a batch")
 
-    monkeypatch.setattr(MergedTable, "append", stopped)
-    with pytest.raises(Exception, match="stopped after writing"):
-        order_status.streaming_order_status_upsert(spark, folder, work)
-    assert rows_of(order_status.read_order_status(spark, work)) == before
+    shown = []
+    for after in (False, True):
+        monkeypatch.setattr(StateTable, "save", lambda table, rows, batch: stopped(table, rows, batch, after))
+        with pytest.raises(Exception, match="stopped in a batch"):
+            order_status.streaming_order_status_upsert(spark, folder, work)
+        shown.append(rows_of(order_status.read_order_status(spark, work)))
 
     monkeypatch.undo()
     resumed = rows_of(order_status.streaming_order_status_upsert(spark, folder, work))
     assert resumed == rows_of(order_status.streaming_order_status_upsert(spark, folder))
+    # What was written before the stop is a whole batch, never a part of one.
+    assert shown == [before, resumed]
 
 
-def test_spans_cover_each_batch_once_in_few_folders():
-    for batches in (0, 1, FAN_IN - 1, FAN_IN, FAN_IN + 1, FAN_IN**2 + 3 * FAN_IN + 2):
-        found = spans(batches)
-        assert [b for first, last in found for b in range(first, last + 1)] == list(range(batches))
-        assert len(found) < 3 * FAN_IN
+def test_two_results_of_the_same_tables_stay_readable(spark, sf0001):
+    first = jobs.streaming_daily_revenue(spark, sf0001)
+    second = jobs.streaming_daily_revenue(spark, sf0001)
+    assert rows_of(first) == rows_of(second) == rows_of(jobs.daily_revenue(spark, sf0001))
 
 
-def test_merged_folders_take_the_place_of_their_batches(spark, tmp_path):
-    table = MergedTable(str(tmp_path / "t"), "k bigint, n bigint", ("k",), {"n": F.sum})
-    for batch in range(FAN_IN + 1):
-        table.append(spark.createDataFrame([(1, 1), (batch, 1)], "k bigint, n bigint"), batch)
-    rows = table.before(spark, FAN_IN + 1)
-    assert len(rows.inputFiles()) < FAN_IN
-    assert dict(table.combine(rows).collect())[1] == FAN_IN + 2
+def test_events_that_come_before_their_order_count(spark, parts, sf0001, tmp_path):
+    folder, work = str(tmp_path / "tables"), str(tmp_path / "work")
+    add = lambda name, rows: rows.write.mode("append").parquet(f"{folder}/{name}.parquet")
+    add("products", spark.read.parquet(f"{sf0001}/products.parquet"))
+    add("delivery_orders", parts["delivery_orders"][0])
+    for half in parts["user_actions"]:
+        add("user_actions", half)
+    revenue.streaming_daily_revenue(spark, folder, work)
+    add("delivery_orders", parts["delivery_orders"][1])
+    assert rows_of(revenue.streaming_daily_revenue(spark, folder, work)) == rows_of(jobs.daily_revenue(spark, sf0001))
 
 
 def test_work_dir_changes_with_the_input(spark, tmp_path):
