@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from deliverlens.sources.sinks import scratch_dir
 
@@ -38,7 +38,7 @@ REQUIRED = ("warc-type", "warc-record-id", "warc-date", "content-length")
 RECORD = "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, url string, payload binary, problem string"
 
 
-def record(page: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def record(page: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """One WARC 1.1 record; with ``refers_to``, a revisit without the payload."""
     digest = "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
@@ -46,7 +46,7 @@ def record(page: int, url: str | None, payload: bytes, refers_to: int | None) ->
     lines = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <urn:page:{page}>",
+        f"WARC-Record-ID: <urn:page:{'' if page is None else page}>",
         f"WARC-Date: {DATE}",
         f"WARC-Payload-Digest: {digest}",
         "Content-Type: application/http; msgtype=response",
@@ -72,7 +72,8 @@ def parse(raw: bytes) -> dict:
         return out | {"problem": "missing " + ", ".join(missing)}
     if not fields["content-length"].isdigit() or len(rest) != int(fields["content-length"]) + 4 or rest[-4:] != b"\r\n\r\n":
         return out | {"problem": "content length doesn't match the record"}
-    page_of = lambda name: int(fields[name].strip("<>").rpartition(":")[2]) if name in fields else None
+    number = lambda name: fields.get(name, "").strip("<>").rpartition(":")[2]
+    page_of = lambda name: int(number(name)) if number(name) else None
     http, _, payload = rest[:-4].partition(b"\r\n\r\n")
     length = next((int(x.split(b":")[1]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:")), None)
     digest = base64.b32decode(fields.get("warc-payload-digest", "sha1:").partition(":")[2]).hex()
@@ -95,6 +96,8 @@ def frames(stream) -> Iterator[bytes]:
         content = stream.read(size)
         if len(content) != size:
             raise ValueError("the archive ends inside its dictionary")
+        if content.startswith(zstandard.FRAME_HEADER):
+            content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
         known = zstandard.ZstdCompressionDict(content) if content else None
         data = b""
     decoder = zstandard.ZstdDecompressor(dict_data=known) if known else zstandard.ZstdDecompressor()
@@ -118,19 +121,26 @@ def dictionary(samples: list[bytes]) -> zstandard.ZstdCompressionDict:
         return zstandard.ZstdCompressionDict(samples[0][:DICTIONARY_BYTES], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
 
 
+def digest() -> Column:
+    """SHA-1 of a page's payload; null html is an empty one."""
+    return F.sha1(F.coalesce(F.col("html"), F.lit("")).cast("binary"))
+
+
 def duplicates(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """``page_id`` and ``refers_to`` of pages whose payload a page with a larger id has too."""
-    payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    digests = pages.select("page_id", F.sha1(payload).alias("digest"), F.length(payload).alias("size")).where(F.col("size") >= least_bytes)
+    """``page_id``, ``digest`` and ``refers_to`` of payloads that a page with a larger id has too."""
+    size = F.coalesce(F.octet_length("html"), F.lit(0))
+    digests = pages.where(size >= least_bytes).select("page_id", digest().alias("digest"))
     newest = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("copies")).where("copies > 1")
-    return digests.join(newest, "digest").where("page_id < refers_to").select("page_id", "refers_to")
+    return digests.distinct().join(newest, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to")
 
 
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000) -> DataFrame:
     """Writes a record per row of ``pages`` (``page_id``, ``url``, ``html``) and returns the archives' list.
 
     Payloads shorter than ``least_bytes`` are never revisits; null html is
-    an empty payload.  Columns: ``path``, ``records``.  The list is saved
+    an empty payload.  Rows with one ``page_id`` are pages of their own, each
+    with its own payload, and a row without ``page_id`` is always a response.
+    Columns: ``path``, ``records``.  The list is saved
     beside the archives and names only files of tasks that succeeded, so a
     file that a lost executor left behind is never read.
     """
@@ -163,7 +173,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000) -> Da
             sink.close()
             yield pa.record_batch([pa.array([path]), pa.array([records])], names=["path", "records"])
 
-    marked = pages.select("page_id", "url", "html").join(duplicates(pages, least_bytes), "page_id", "left")
+    marked = pages.select("page_id", "url", "html", digest().alias("digest")).join(duplicates(pages, least_bytes), ["page_id", "digest"], "left")
     marked.mapInArrow(run, "path string, records bigint").write.parquet(os.path.join(folder, "list"))
     return spark.read.parquet(os.path.join(folder, "list"))
 
