@@ -209,6 +209,24 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.archive_round_trip(pages.limit(0)).count() == 0
 
 
+def test_every_row_of_a_page_keeps_its_payload(spark):
+    """Made-up rows: repeated and null page ids, of which only some payloads have a newer copy."""
+    old, new, other = "<p>old</p>" * 200, "<p>new</p>" * 200, "<p>other</p>" * 200
+    rows = [(1, old), (1, new), (1, new), (2, new), (None, new), (None, other), (3, other), (3, other)]
+    pages = spark.createDataFrame([(i, None, h) for i, h in rows], "page_id bigint, url string, html string").repartition(3)
+    found = Counter((r.page_id, r.payload_digest, r.record_type, r.refers_to) for r in warc.archive_round_trip(pages).collect())
+    sha1 = lambda text: hashlib.sha1(text.encode()).hexdigest()
+    assert found == Counter((i, sha1(h), "revisit" if (i, h) == (1, new) else "response", 2 if (i, h) == (1, new) else None) for i, h in rows)
+
+
+def test_compressed_dictionary_is_read():
+    known = warc.zstandard.ZstdCompressionDict(b"text of earlier records " * 50, dict_type=warc.zstandard.DICT_TYPE_RAWCONTENT)
+    content = warc.zstandard.ZstdCompressor().compress(known.as_bytes())
+    frame = warc.zstandard.ZstdCompressor(dict_data=known).compress(b"text of earlier records and more")
+    archive = warc.struct.pack("<II", warc.DICTIONARY_FRAME, len(content)) + content + frame
+    assert list(warc.frames(pa.BufferReader(archive))) == [b"text of earlier records and more"]
+
+
 def test_broken_records_are_reported():
     raw = warc.record(1, "http://a.example", b"text", None)
     assert warc.parse(raw)["problem"] is None
@@ -244,6 +262,21 @@ def test_license_notices(spark, nothing):
     assert licenses.find_notices(spark.createDataFrame(data, "doc_id bigint, text string"), licenses.default_notices(spark).limit(0)).count() == 0
 
 
+def test_short_notices_and_headers(spark):
+    gnu = "it and/or modify it under the terms of the GNU {}General Public License as published by\n * the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    texts = {
+        1: "© 2020 Someone. All rights reserved.", 2: "All rights, reserved seats", 3: "small rights reserved", 4: "// SPDX-License-Identifier: MIT\nint x;", 5: "SPDX-License-Identifier: GPL-3.0",
+        6: gnu.format("", 3), 7: gnu.format("Lesser ", 3), 8: gnu.format("", 2), 9: gnu.format("Affero ", 3), 10: gnu.format("Lesser ", "2.1"),
+        11: "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that", 12: "SPDX-License-Identifier: MITRE",
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    found = {(r.doc_id, r.license, r.first_word) for r in licenses.find_notices(docs, licenses.default_notices(spark)).collect()}
+    assert found == {
+        (1, "All rights reserved", 2), (2, "All rights reserved", 0), (4, "MIT", 0), (5, "GPL-3.0", 0),
+        (6, "GPL-3.0", 5), (7, "LGPL-3.0", 5), (8, "GPL-2.0", 5), (9, "AGPL-3.0", 5), (10, "LGPL-2.1", 5), (11, "ISC", 0),
+    }
+
+
 def test_tool_calls_are_linked_and_ordered(spark):
     """Made-up chat turns with every kind of mistake."""
     call = lambda i, args, after=None, name="add": (i, name, args, after)
