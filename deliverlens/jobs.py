@@ -3,7 +3,7 @@
 Each job takes a ``SparkSession`` and the folder that holds the input
 tables (``delivery_orders``, ``user_actions``, ``courier_actions``,
 ``products``, ``vat_reduced``, ``cost_rates``, ``campaign_users``,
-``campaign_budgets``) and returns the report as a lazy DataFrame with
+``campaign_budgets``, ``order_details``) and returns the report as a lazy DataFrame with
 the report's default parameters.  Nothing runs until the caller writes
 or collects the result, e.g. with ``deliverlens.sources.write_table`` or
 ``deliverlens.plans.runner.run_all_reports``.
@@ -20,6 +20,7 @@ from deliverlens.plans import (
     baskets,
     campaigns,
     catalogue,
+    channels,
     cohorts,
     operations,
     profit,
@@ -349,6 +350,24 @@ def shopping_sessions(spark: SparkSession, path: str) -> DataFrame:
     return visits.shopping_sessions(t.user_actions)
 
 
+# Channels, zones and accounts --------------------------------------------------
+
+
+def revenue_by_channel(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return channels.revenue_by_channel(t.delivery_orders, t.products, t.user_actions, t.order_details)
+
+
+def zone_delivery_load(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return channels.zone_delivery_load(t.courier_actions, t.user_actions, t.order_details)
+
+
+def linked_accounts(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return channels.linked_accounts(t.user_actions, t.order_details)
+
+
 # Quality and summaries ------------------------------------------------------
 
 

@@ -357,15 +357,15 @@ def campaign_incremental_revenue(
         .groupBy("ads_campaign", "cohort")
         .agg(F.count(F.lit(1)).alias("members"), F.sum("spend").alias("revenue"))
     )
-    # The quotients keep many places, so the one rounding at the end is right.
-    expected = F.sum(F.col("members") * (F.col("_spent") / F.col("_users")))
+    # Means and products keep 16 places, so only the end result is rounded to what is reported.
+    expected = F.sum(F.col("members").cast("decimal(9,0)") * (F.col("_spent") / F.col("_users")).cast("decimal(28,16)"))
     totals = (
         cohorts.join(outsiders, "cohort")
         .groupBy("ads_campaign")
         .agg(
             F.sum("members").alias("members"),
             money_sum("revenue").alias("revenue"),
-            F.round(F.round(expected, 6), 2).cast("decimal(38,2)").alias("expected_revenue"),
+            F.round(F.round(expected, 10), 2).cast("decimal(38,2)").alias("expected_revenue"),
         )
         .withColumn("incremental_revenue", (F.col("revenue") - F.col("expected_revenue")).cast("decimal(38,2)"))
     )

@@ -71,6 +71,17 @@ CAMPAIGN_BUDGETS = T.StructType(
     ]
 )
 
+ORDER_DETAILS = T.StructType(
+    [
+        T.StructField("order_id", T.LongType(), True),
+        T.StructField("platform", T.StringType(), True),
+        T.StructField("payment_method", T.StringType(), True),
+        T.StructField("card_id", T.LongType(), True),
+        T.StructField("region", T.StringType(), True),
+        T.StructField("zone", T.StringType(), True),
+    ]
+)
+
 SCHEMAS = {
     "delivery_orders": DELIVERY_ORDERS,
     "user_actions": USER_ACTIONS,
@@ -80,6 +91,7 @@ SCHEMAS = {
     "cost_rates": COST_RATES,
     "campaign_users": CAMPAIGN_USERS,
     "campaign_budgets": CAMPAIGN_BUDGETS,
+    "order_details": ORDER_DETAILS,
 }
 
 # Event names in the two logs.

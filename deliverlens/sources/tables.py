@@ -41,6 +41,7 @@ class Tables:
     cost_rates: DataFrame
     campaign_users: DataFrame
     campaign_budgets: DataFrame
+    order_details: DataFrame | None = None
 
 
 def load_tables(spark: SparkSession, base: str) -> Tables:
