@@ -577,6 +577,13 @@ def daily_revenue_forecast(spark: SparkSession, path: str) -> DataFrame:
     return forecast(revenue.daily_revenue(t.delivery_orders, t.products, t.user_actions).select("date", "revenue"))
 
 
+def customer_lifetime_value(spark: SparkSession, path: str) -> DataFrame:
+    from deliverlens.plans.lifetime import customer_lifetime_value as expect
+
+    t = load_tables(spark, path)
+    return expect(t.delivery_orders, t.user_actions, t.products)
+
+
 def product_demand_forecast(spark: SparkSession, path: str) -> DataFrame:
     from deliverlens.plans.demand import product_demand_forecast as forecast
 
