@@ -12,7 +12,6 @@ from deliverlens.operators.activity import (
     daily_user_activity,
     first_dates,
     newcomers,
-    user_first_seen,
 )
 from deliverlens.operators.orders import flag_user_actions, order_totals, valid_creations
 from deliverlens.operators.series import period_change, previous, running_total
@@ -103,21 +102,18 @@ def order_frequency_share(user_actions: DataFrame) -> DataFrame:
 
 def first_order_share(user_actions: DataFrame) -> DataFrame:
     """Per date of the log: valid orders, first orders and new users' orders, with shares."""
-    activity = daily_user_activity(user_actions).select("date", F.col("valid_orders").alias("orders"))
-    firsts = user_first_seen(user_actions)
-    first_orders = (
-        firsts.filter(F.col("first_valid_date").isNotNull())
-        .groupBy(F.col("first_valid_date").alias("date"))
-        .agg(F.count(F.lit(1)).cast("bigint").alias("first_orders"))
-    )
-    new_orders = (
-        valid_creations(user_actions)
-        .join(firsts.select("user_id", "first_date"), "user_id")
-        .filter(F.col("date") == F.col("first_date"))
-        .groupBy("date")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("new_users_orders"))
+    flagged = flag_user_actions(user_actions)
+    # One row per user and date: the window orders no more rows of a user than there are days.
+    days = flagged.groupBy("user_id", "date").agg(F.count_if("valid").alias("created"))
+    user = Window.partitionBy("user_id")
+    bought = F.when(F.col("created") > 0, F.col("date"))
+    starts = days.select("date", "created", F.min("date").over(user).alias("first_date"), F.min(bought).over(user).alias("first_valid_date"))
+    firsts = starts.groupBy("date").agg(
+        F.nullif(F.count_if(F.col("date") == F.col("first_valid_date")), F.lit(0)).alias("first_orders"),
+        F.nullif(F.sum(F.when(F.col("date") == F.col("first_date"), F.col("created"))), F.lit(0)).alias("new_users_orders"),
     )
-    out = activity.join(first_orders, "date", "left").join(new_orders, "date", "left")
+    orders = flagged.filter("valid").groupBy("date").agg(F.count_distinct("order_id").alias("orders"))
+    out = firsts.join(orders, "date", "left").withColumn("orders", F.coalesce("orders", F.lit(0)))
     return out.select(
         "date",
         F.col("orders").cast("bigint"),

@@ -235,6 +235,8 @@ def new_user_revenue(delivery_orders: DataFrame, products: DataFrame, user_actio
     firsts = first_dates(user_actions, "user_id")
     new_rev = (
         creates.join(values, "order_id")
+        .groupBy("user_id", "date")
+        .agg(F.sum("order_value").alias("order_value"))
         .join(firsts, "user_id")
         .filter(F.col("first_date") == F.col("date"))
         .groupBy("date")
