@@ -22,6 +22,7 @@ from deliverlens.plans import (
     catalogue,
     channels,
     cohorts,
+    difference,
     operations,
     profit,
     quality,
@@ -461,6 +462,11 @@ def courier_state_at_order(spark: SparkSession, path: str) -> DataFrame:
     return operations.courier_state_at_order(t.delivery_orders, t.courier_actions)
 
 
+def campaign_difference_test(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return difference.campaign_difference_test(t.delivery_orders, t.user_actions, t.products, t.campaign_users)
+
+
 def campaign_incremental_revenue(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
     return campaigns.campaign_incremental_revenue(t.delivery_orders, t.products, t.user_actions, t.campaign_users, t.campaign_budgets)
