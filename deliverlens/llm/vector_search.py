@@ -88,8 +88,12 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, steps: int = 256) ->
     are queries, and every other valid row is a candidate for each of them.
     Columns: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.  Equal
     scores rank by smaller ``vec_id``; with fewer than ``k`` candidates, all
-    are returned, and a query alone in the table has no rows.
+    are returned, and a query alone in the table has no rows.  Rows with one
+    ``vec_id`` count once: the one with the greatest vector, in the order of
+    its components.
     """
+    vectors = vectors.groupBy("vec_id").agg(F.max(F.struct("embedding", is_query.alias("asked"))).alias("row")).select("vec_id", "row.*")
+    is_query = F.col("asked")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -252,6 +252,15 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     assert vector_search.top_k(table.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def test_top_k_of_repeated_rows(spark):
+    """Made-up vectors: every row twice, and one id with two vectors."""
+    rows = [(i, [float(i % 7), 1.0]) for i in range(20)] * 2 + [(3, [-9.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>").repartition(3)
+    once = spark.createDataFrame(rows[:20], "vec_id bigint, embedding array<double>")
+    found = lambda t: sorted(map(tuple, vector_search.top_k(t, F.col("vec_id") % 10 == 0).collect()))
+    assert found(table) == found(once) and len(found(once)) == 10
+
+
 def test_license_notices(spark, nothing):
     notice = "This work is licensed under the GNU General Public License, version 3."
     data = [(1, "words before it " * 40 + notice + " and after"), (2, "THIS work, is licensed under the GNU general public license version 3"), (3, "This work is licensed under nothing at all"),
