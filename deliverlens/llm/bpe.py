@@ -99,6 +99,7 @@ class Vocabulary:
             self.shorter[i] = next((ids[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in ids), -1)
 
         self.size = [len(t) for t in self.token]
+        self.widest = max(map(len, ids))
         self.offsets = np.zeros(size + 1, np.int64)
         np.cumsum(self.size, out=self.offsets[1:])
         self.letters = np.frombuffer(b"".join(self.token), np.uint8)
@@ -172,7 +173,7 @@ class Vocabulary:
                 if at < end_of_word:
                     token = longest.get(at, -1)
                     if token < 0:
-                        token = longest[at] = next(self.automaton.iter_long(word, at))[1]
+                        token = longest[at] = next(self.automaton.iter_long(word[at : at + self.widest]))[1]
             else:
                 dead.add(at)
                 token = ids.pop()
@@ -231,12 +232,14 @@ class Vocabulary:
             ids += np.arange(len(ids))
             ids = self.pool[ids]
             of_text = np.searchsorted(cuts, bounds)
-            by_hand = {int(i) for i in np.searchsorted(of_text, odd, side="right") - 1}
-            for token in self.special:
-                at = data.tobytes().find(token.encode())
+            by_hand = set((np.searchsorted(of_text, odd, side="right") - 1).tolist())
+            raw, hits = data.tobytes() if self.special else b"", []
+            for token in map(str.encode, self.special):
+                at = raw.find(token)
                 while at >= 0:
-                    by_hand.add(int(np.searchsorted(bounds, at, side="right")) - 1)
-                    at = data.tobytes().find(token.encode(), at + 1)
+                    hits.append(at)
+                    at = raw.find(token, at + 1)
+            by_hand.update((np.searchsorted(bounds, hits, side="right") - 1).tolist())
             ends = np.concatenate([[0], ends])[of_text]
             for i in range(len(bounds) - 1):
                 if i in by_hand:

@@ -2,15 +2,17 @@
 
 The leaves of a document's tree are its paragraphs (lines), with long ones
 cut after words that a hash picks, so that an edit moves no cut elsewhere.
-Consecutive leaves form sections, closed in the same way, and the root
-covers all leaves.  A fingerprint is a string:
+Words of more than ``LONG_WORD`` bytes, as in scripts without spaces, are
+cut inside by their content too.  Consecutive leaves form sections, closed
+in the same way.  A section is hashed from its leaves, and the root from
+the sections.  A fingerprint is a string:
 
     root.section:leaves.section:leaves...
 
-with 32 hex digits for the root, 8 for a section and 5 for each leaf.
-Equal texts have equal fingerprints.  ``likeness`` and ``changed_leaves``
-compare two of them from the root down and look into those sections only
-that differ.
+with 32 hex digits for the root, and 36 bits in 6 letters for each section
+and leaf.  Equal texts have equal fingerprints.  ``likeness`` and
+``changed_leaves`` compare two of them from the root down and look into
+those sections only that differ.
 """
 
 from __future__ import annotations
@@ -28,10 +30,41 @@ from deliverlens.llm.text import blocks, distinct, mix, stretch_hashes, word_has
 from deliverlens.sources.sinks import scratch_dir
 
 #: One word in so many ends a leaf, and one leaf in so many ends a section.
-LEAF_WORDS, SECTION_LEAVES = np.uint64(6), np.uint64(16)
-LEAF_DIGITS = 5
+LEAF_WORDS, SECTION_LEAVES = np.uint64(7), np.uint64(16)
 
-_HEX = np.frombuffer(b"0123456789abcdef", np.uint8)
+#: Letters that stand for the hash of a leaf or section.
+DIGITS = 6
+
+#: Bytes from which on a word is cut inside, and those between two such cuts at least and at most.
+LONG_WORD, LEAST_CUT, MOST_CUT = 96, 24, 60
+
+_LETTERS = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_", np.uint8)
+_SHIFTS = np.arange(58, 58 - 6 * DIGITS, -6).astype(np.uint64)
+
+
+def letters(hashes: np.ndarray) -> str:
+    """The first 36 bits of every hash, as ``DIGITS`` letters each."""
+    return _LETTERS[(hashes[:, None] >> _SHIFTS) & np.uint64(63)].tobytes().decode()
+
+
+def cuts_inside(word: np.ndarray) -> np.ndarray:
+    """Where a long word, given as bytes, is cut.
+
+    A cut stands where the hash of four bytes is lower than all others up
+    to ``LEAST_CUT`` bytes away, so that an edit elsewhere leaves it in
+    place.  What is still longer than ``MOST_CUT`` bytes, such as a letter
+    repeated many times, is cut at that distance.
+    """
+    grams = word[:-3].astype(np.uint64)
+    for i in range(1, 4):
+        grams = grams << np.uint64(8) | word[i : len(word) - 3 + i]
+    hashes = mix(grams)
+    least = np.lib.stride_tricks.sliding_window_view(hashes, LEAST_CUT).min(axis=1)
+    at = np.arange(LEAST_CUT, len(least))
+    edges = np.concatenate([[0], at[(hashes[at] < least[at - LEAST_CUT]) & (hashes[at] == least[at])], [len(word)]])
+    further = (np.diff(edges) - 1) // MOST_CUT
+    steps = np.arange(further.sum()) - np.repeat(np.cumsum(further) - further, further) + 1
+    return np.concatenate([edges[1:-1], np.repeat(edges[:-1], further) + steps * MOST_CUT])
 
 
 def fingerprints(column: pa.Array) -> list[str]:
@@ -43,26 +76,26 @@ def fingerprints(column: pa.Array) -> list[str]:
             continue
         starts, ends, _ = word_spans(data, bounds)
         picked = ends[word_hashes(data, starts) % LEAF_WORDS == 0]
-        cuts = distinct(np.concatenate([picked, np.flatnonzero(data == 10) + 1, bounds]))
+        inside = [starts[i] + cuts_inside(data[starts[i] : ends[i]]) for i in np.flatnonzero(ends - starts >= LONG_WORD)]
+        cuts = distinct(np.concatenate([picked, np.flatnonzero(data == 10) + 1, bounds, *inside]))
         leaves = stretch_hashes(data, cuts[:-1])
         of_text = np.searchsorted(cuts, bounds)
         closes = np.flatnonzero(mix(leaves) % SECTION_LEAVES == 0) + 1
-        sections = distinct(np.concatenate([closes, of_text]))
-        sums = mix(np.add.reduceat(leaves * (np.arange(len(leaves), dtype=np.uint64) - np.repeat(sections[:-1], np.diff(sections)).astype(np.uint64) + np.uint64(1)), sections[:-1]))
-        shifts = np.arange(60, 60 - 4 * 8, -4).astype(np.uint64)
-        letters = _HEX[(leaves[:, None] >> shifts[:LEAF_DIGITS]) & np.uint64(15)].tobytes().decode()
-        names = _HEX[(sums[:, None] >> shifts) & np.uint64(15)].tobytes().decode()
-        of_section = np.searchsorted(sections, of_text)
+        borders = distinct(np.concatenate([closes, of_text]))
+        place = np.arange(len(leaves)) - np.repeat(borders[:-1], np.diff(borders))
+        sections = mix(np.add.reduceat(leaves * (2 * place + 1).astype(np.uint64), borders[:-1]))
+        of_leaves, of_sections = letters(leaves), letters(sections)
+        in_text = np.searchsorted(borders, of_text)
         for i in range(len(bounds) - 1):
-            parts = [hashlib.blake2b(leaves[of_text[i] : of_text[i + 1]].tobytes(), digest_size=16).hexdigest()]
-            for s in range(of_section[i], of_section[i + 1]):
-                parts.append(f"{names[8 * s : 8 * s + 8]}:{letters[LEAF_DIGITS * sections[s] : LEAF_DIGITS * sections[s + 1]]}")
+            parts = [hashlib.blake2b(sections[in_text[i] : in_text[i + 1]].tobytes(), digest_size=16).hexdigest()]
+            for s in range(in_text[i], in_text[i + 1]):
+                parts.append(f"{of_sections[DIGITS * s : DIGITS * (s + 1)]}:{of_leaves[DIGITS * borders[s] : DIGITS * borders[s + 1]]}")
             out.append(".".join(parts))
     return out
 
 
 def _leaves(sections: list[str]) -> list[str]:
-    return [s[i : i + LEAF_DIGITS] for s in sections for i in range(9, len(s), LEAF_DIGITS)]
+    return [s[i : i + DIGITS] for s in sections for i in range(DIGITS + 1, len(s), DIGITS)]
 
 
 def likeness(left: str, right: str) -> float:
@@ -70,9 +103,9 @@ def likeness(left: str, right: str) -> float:
     a, b = left.split("."), right.split(".")
     if a[0] == b[0]:
         return 1.0
-    size = (sum(map(len, a[1:])) - 9 * len(a[1:]) + sum(map(len, b[1:])) - 9 * len(b[1:])) // LEAF_DIGITS
+    size = sum(len(s) // DIGITS - 1 for s in a[1:] + b[1:])
     shared = Counter(a[1:]) & Counter(b[1:])
-    same = sum((len(s) - 9) // LEAF_DIGITS * n for s, n in shared.items())
+    same = sum((len(s) // DIGITS - 1) * n for s, n in shared.items())
     rest_a, rest_b = Counter(a[1:]) - shared, Counter(b[1:]) - shared
     same += (Counter(_leaves(list(rest_a.elements()))) & Counter(_leaves(list(rest_b.elements())))).total()
     return 2 * same / size if size else 0.0

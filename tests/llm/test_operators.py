@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -71,6 +72,19 @@ def test_encoding_of_random_strings(library):
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("part", ["ab", "<|endoftext|>", "日本", "a"])
+def test_encoding_time_grows_with_length(library, part):
+    """Made-up texts of one long word, or of special tokens, at 20,000 and 320,000 parts."""
+    vocab, took = bpe.vocabulary(bpe.default_vocabulary()), []
+    for parts in (20_000, 320_000):
+        started = time.process_time()
+        ids = next(vocab.encode_texts(pa.array([part * parts])))
+        took.append(time.process_time() - started)
+        if parts == 20_000:
+            assert ids.tolist() == library.encode(part * parts, add_special_tokens=False).ids
+    assert took[1] < 16 * 4 * max(took[0], 0.02)
+
+
 def test_packing_places_every_token_once(docs, nothing, rows, library):
     packed = packing.pack_documents(docs, bpe.default_vocabulary(), capacity=64).collect()
     sequences, pieces = defaultdict(list), defaultdict(list)
@@ -191,10 +205,27 @@ def test_fingerprints_tell_edits_from_other_texts(docs, nothing, rows):
     # The next text is short, so the edited one is half as long: 2 * 0.5 / (1 + 0.5).
     assert long.near_edited == pytest.approx(2 / 3, abs=0.02) and long.near_next < 0.05
     changed = fingerprints.changed_leaves(long.fingerprint, long.edited_fingerprint)
-    assert min(changed) > 300 and fingerprints.changed_leaves(long.fingerprint, long.fingerprint) == []
+    leaves = sum(len(s) // fingerprints.DIGITS - 1 for s in long.fingerprint.split(".")[1:])
+    # The first half is as it was.
+    assert leaves > 500 and min(changed) > 0.47 * leaves and fingerprints.changed_leaves(long.fingerprint, long.fingerprint) == []
     assert fingerprints.compare_with_edits(nothing).count() == 0
 
 
+@pytest.mark.parametrize("text", ["x" * 2000, "日本語" * 700, "".join(random.Random(4).choices("abcdefgh日本語", k=2000)), " ".join(random.Random(4).choices(["one", "two", "three", "four"], k=500))])
+def test_one_changed_letter_changes_few_leaves(text):
+    changed = text[:1000] + "é" + text[1001:]
+    left, right = fingerprints.fingerprints(pa.array([text, changed]))
+    assert left != right and 0.9 < fingerprints.likeness(left, right) < 1
+    assert 1 <= len(fingerprints.changed_leaves(left, right)) <= 4
+
+
+def test_sections_of_one_order_make_one_root():
+    """Made-up lines: moved ones keep their leaves but not the root."""
+    lines = [f"line {i}\n" for i in range(200)]
+    left, right = fingerprints.fingerprints(pa.array(["".join(lines), "".join(lines[100:] + lines[:100])]))
+    assert left.split(".")[0] != right.split(".")[0] and fingerprints.likeness(left, right) == 1.0
+
+
 def test_archives_round_trip(spark, tmp_path):
     long, other = "<p>é</p>" * 300, "x" * 999
     html = {1: long, 2: long, 3: None, 4: "", 5: other, 6: other, 7: long, 8: "a\r\n\r\nb"}
