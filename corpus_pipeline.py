@@ -10,6 +10,8 @@ packed pieces.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from deliverlens.llm import bpe, near_dedup, packing, substring_dedup, toxicity
@@ -17,10 +19,16 @@ from deliverlens.llm.jobs import table
 from deliverlens.sources.sinks import scratch_dir
 
 
+def set_aside(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The columns of ``docs`` after ``work``, which sees all but id and text under names that it doesn't use itself."""
+    others = {c: f"own_{c}" for c in docs.columns if c not in ("doc_id", "text")}
+    return work(docs.withColumnsRenamed(others)).select([F.col(others.get(c, c)).alias(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``docs`` without those that a model learned from the labelled documents finds toxic."""
     model = toxicity.fit(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
-    return toxicity.score(docs, model).where("predicted = 0").select(docs.columns)
+    return set_aside(docs, lambda own: toxicity.score(own, model).where("predicted = 0"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,8 +38,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``docs`` without passages of 50 words or more that occur more than once, and with ``n_chars`` to match."""
-    kept = substring_dedup.remove_repeats(docs, width=50)
-    return kept.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
+    length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("own_n_chars"))
+    return set_aside(docs, lambda own: substring_dedup.remove_repeats(own, width=50).withColumn("own_n_chars", length))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

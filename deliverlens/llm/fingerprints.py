@@ -52,8 +52,8 @@ def cuts_inside(word: np.ndarray) -> np.ndarray:
 
     A cut stands where the hash of four bytes is lower than all others up
     to ``LEAST_CUT`` bytes away, so that an edit elsewhere leaves it in
-    place.  What is still longer than ``MOST_CUT`` bytes, such as a letter
-    repeated many times, is cut at that distance.
+    place.  What is still longer than ``MOST_CUT`` bytes is cut about that
+    far on: in a pattern repeated many times, where its lowest hash recurs.
     """
     grams = word[:-3].astype(np.uint64)
     for i in range(1, 4):
@@ -61,10 +61,13 @@ def cuts_inside(word: np.ndarray) -> np.ndarray:
     hashes = mix(grams)
     least = np.lib.stride_tricks.sliding_window_view(hashes, LEAST_CUT).min(axis=1)
     at = np.arange(LEAST_CUT, len(least))
-    edges = np.concatenate([[0], at[(hashes[at] < least[at - LEAST_CUT]) & (hashes[at] == least[at])], [len(word)]])
+    at = at[(hashes[at] == least[at]) & (hashes[at] <= least[at - LEAST_CUT])]
+    edges = np.concatenate([[0], at[hashes[at] < least[at - LEAST_CUT]], [len(word)]])
     further = (np.diff(edges) - 1) // MOST_CUT
     steps = np.arange(further.sum()) - np.repeat(np.cumsum(further) - further, further) + 1
-    return np.concatenate([edges[1:-1], np.repeat(edges[:-1], further) + steps * MOST_CUT])
+    far = np.repeat(edges[:-1], further) + steps * MOST_CUT
+    tied = np.append(at, len(word))[np.searchsorted(at, far)]
+    return np.concatenate([edges[1:-1], np.where(tied < far + LEAST_CUT, tied, far)])
 
 
 def fingerprints(column: pa.Array) -> list[str]:

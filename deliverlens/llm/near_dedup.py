@@ -46,6 +46,9 @@ PAIRED = 8
 #: Sets, and shingles of these, in a block of a family.
 BLOCK_SETS, BLOCK_SHINGLES = 1024, 1_000_000
 
+#: Shingles, on average, of the small families that are compared in one go.
+CELL_SHINGLES = 100_000
+
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -197,19 +200,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     several).  A null id comes after all others.  A text without words has
     no shingles and no links.
     """
-    return _row_groups(_numbered(docs.select("doc_id", "text")), width, percent).drop("row_id")
+    return _row_groups(_numbered(docs.select("doc_id", "text")).select("row_id", "row.*"), width, percent).drop("row_id")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` that ``near_duplicates`` keeps, with all columns."""
     numbered = _numbered(docs)
-    kept = _row_groups(numbered, width, percent).where("kept").select("row_id")
-    return numbered.join(kept, "row_id", "left_semi").select(docs.columns)
+    kept = _row_groups(numbered.select("row_id", "row.doc_id", "row.text"), width, percent).where("kept").select("row_id")
+    return numbered.join(kept, "row_id", "left_semi").select("row.*")
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique ``row_id``, saved, so that every later read finds the same numbers."""
-    return docs.sparkSession.read.parquet(_saved(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered"))
+    """Each ``row`` of ``docs`` and a unique ``row_id``, saved, so that every later read finds the same numbers."""
+    numbered = docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row"))
+    return docs.sparkSession.read.parquet(_saved(numbered, "numbered"))
 
 
 def _row_groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -223,6 +227,7 @@ def _row_groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
     )
     sets = spark.read.parquet(_saved(sets, "sets"))
 
+    cell_count = (sets.agg(F.sum("n_shingles")).first()[0] or 0) // CELL_SHINGLES + 1
     families = components(candidates(sets, percent / 100)).withColumnRenamed("component", "family")
     families = families.join(sets.select("id", "n_shingles"), "id")
     sizes = families.groupBy("family").agg(
@@ -233,7 +238,7 @@ def _row_groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
     others = F.expr("if(blocks = 1, array(0), filter(sequence(0, blocks - 1), x -> x != block))")
     cells = cells.withColumn("other", F.explode(others)).select(
         "id", "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        F.expr("if(blocks = 1, pmod(xxhash64(family), 4096), -1 - family)").alias("cell"),
+        F.expr(f"if(blocks = 1, pmod(xxhash64(family), {cell_count}), -1 - family)").alias("cell"),
     )
     texts = docs.select(F.col("row_id").alias("id"), "text").join(families.select("id"), "id", "left_semi")
     texts = spark.read.parquet(_saved(texts, "texts"))

@@ -63,10 +63,11 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.cumsum(out.view(np.uint64).ravel(), dtype=np.uint64)
 
 
-def block_cuts(hashes: np.ndarray, count: int) -> np.ndarray:
-    """Bounds, in sorted fingerprints, of the ``count`` blocks of equal ranges."""
-    borders = np.array([(i << 64) // count for i in range(1, count)], np.uint64)
-    return np.concatenate([[0], np.searchsorted(hashes, borders), [len(hashes)]])
+def block_runs(hashes: np.ndarray, count: int) -> dict[int, slice]:
+    """Where each of ``count`` blocks of equal ranges has its share of sorted fingerprints; blocks without any are left out."""
+    of = (hashes >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
+    starts = np.flatnonzero(np.concatenate([[True], of[1:] != of[:-1]])[: len(of)]).tolist()
+    return {int(of[first]): slice(first, end) for first, end in zip(starts, [*starts[1:], len(of)])}
 
 
 def without_repeats(table: pa.Table, repeated: np.ndarray, found: list, width: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -104,20 +105,22 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
     all rows and columns are kept, with ``text`` changed (null stays null)
     and ``n_words`` and ``n_removed`` added or replaced.
     """
-    docs = docs.drop("n_words", "n_removed", "_group")
+    docs = docs.drop("n_words", "n_removed")
+    group = "_group"
+    while group in docs.columns:
+        group += "_"
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups, parts = -(-size // GROUP_BYTES) or 1, -(-size // BLOCK_BYTES) or 1
-    dealt = docs.withColumn("_group", F.expr(f"pmod(xxhash64(doc_id), {groups})")).repartition(groups, "_group")
+    dealt = docs.withColumn(group, F.expr(f"pmod(xxhash64(doc_id, text), {groups})")).repartition(groups, group)
 
     def index(table: pa.Table) -> pa.Table:
         hashes, _ = group_index(phrases(table.column("text"), width))
-        cuts = block_cuts(hashes, parts)
-        own = [i for i in range(parts) if cuts[i + 1] > cuts[i]]
+        own = block_runs(hashes, parts)
         return pa.table(
             {
-                "_group": pa.array([table.column("_group")[0].as_py()] * len(own), pa.int64()),
-                "part": pa.array(own, pa.int64()),
-                "hashes": pa.array([packed(hashes[cuts[i] : cuts[i + 1]]) for i in own], pa.binary()),
+                "_group": pa.array([table.column(group)[0].as_py()] * len(own), pa.int64()),
+                "part": pa.array(list(own), pa.int64()),
+                "hashes": pa.array([packed(hashes[run]) for run in own.values()], pa.binary()),
             }
         )
 
@@ -134,10 +137,10 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
     def remove(table: pa.Table, replies: pa.Table) -> pa.Table:
         found = phrases(table.column("text"), width)
         hashes, repeated = group_index(found)
-        cuts = block_cuts(hashes, parts)
+        own = block_runs(hashes, parts)
         for part, bits in zip(replies.column("part").to_pylist(), replies.column("bits").to_pylist()):
-            size = cuts[part + 1] - cuts[part]
-            repeated[cuts[part] : cuts[part + 1]] |= np.unpackbits(np.frombuffer(bits, np.uint8), count=size).astype(bool)
+            run = own[part]
+            repeated[run] |= np.unpackbits(np.frombuffer(bits, np.uint8), count=run.stop - run.start).astype(bool)
         texts, words, removed = without_repeats(table, hashes[repeated], found, width)
         old = table.column("text").combine_chunks()
         if old.null_count:
@@ -145,12 +148,12 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
         place = table.schema.get_field_index("text")
         return (
             table.set_column(place, "text", texts.cast(old.type))
-            .drop_columns("_group")
+            .drop_columns(group)
             .append_column("n_words", pa.array(words))
             .append_column("n_removed", pa.array(removed))
         )
 
-    sent = dealt.groupBy("_group").applyInArrow(index, "_group bigint, part bigint, hashes binary")
+    sent = dealt.groupBy(group).applyInArrow(index, "_group bigint, part bigint, hashes binary")
     replies = sent.groupBy("part").applyInArrow(compare, "_group bigint, part bigint, bits binary")
     schema = StructType([*docs.schema.fields, StructField("n_words", LongType()), StructField("n_removed", LongType())])
-    return dealt.groupBy("_group").cogroup(replies.groupBy("_group")).applyInArrow(remove, schema)
+    return dealt.groupBy(group).cogroup(replies.groupBy("_group")).applyInArrow(remove, schema)

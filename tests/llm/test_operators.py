@@ -133,9 +133,19 @@ def test_near_duplicates_equal_brute_force(docs, nothing, rows):
 def test_family_in_several_blocks(docs, monkeypatch):
     whole = {tuple(r) for r in near_dedup.near_duplicates(docs, 4).collect()}
     monkeypatch.setattr(near_dedup, "BLOCK_SETS", 4)
+    monkeypatch.setattr(near_dedup, "CELL_SHINGLES", 50)
     assert {tuple(r) for r in near_dedup.near_duplicates(docs, 4).collect()} == whole
 
 
+def test_columns_of_the_caller_are_kept(spark):
+    """Made-up rows with columns named like those that the operators use inside."""
+    rows = [(1, "a b c d e f g", 5, "g", 9), (2, "a b c d e f g", 6, "h", 8), (None, None, 7, "i", 7)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, row_id int, _group string, family int")
+    assert sorted(map(tuple, near_dedup.drop_near_duplicates(table).collect()), key=str) == sorted([rows[0], rows[2]], key=str)
+    kept = substring_dedup.remove_repeats(table).select(table.columns).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(rows, key=str)
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(20, 40)] + [(99, i) for i in range(50, 70)] + [(5, 5), (3, 4), (4, 3)]
     found = {r.id: r.component for r in components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
@@ -211,12 +221,14 @@ def test_fingerprints_tell_edits_from_other_texts(docs, nothing, rows):
     assert fingerprints.compare_with_edits(nothing).count() == 0
 
 
-@pytest.mark.parametrize("text", ["x" * 2000, "日本語" * 700, "".join(random.Random(4).choices("abcdefgh日本語", k=2000)), " ".join(random.Random(4).choices(["one", "two", "three", "four"], k=500))])
+@pytest.mark.parametrize("text", ["x" * 2000, "日本語" * 700, "".join(random.Random(4).choices("abcdefgh日本語", k=2000)), " ".join(map(str, range(500)))])
 def test_one_changed_letter_changes_few_leaves(text):
+    """Made-up texts, three of them without spaces."""
     changed = text[:1000] + "é" + text[1001:]
     left, right = fingerprints.fingerprints(pa.array([text, changed]))
     assert left != right and 0.9 < fingerprints.likeness(left, right) < 1
-    assert 1 <= len(fingerprints.changed_leaves(left, right)) <= 4
+    # A leaf of a repeated pattern still stands elsewhere in the other text.
+    assert len(fingerprints.changed_leaves(left, right)) <= 4
 
 
 def test_sections_of_one_order_make_one_root():
