@@ -1,6 +1,7 @@
 """Corpus operators against brute force, on small tables made up here."""
 
 import hashlib
+import json
 import random
 import re
 import time
@@ -350,3 +351,41 @@ def test_tool_calls_are_linked_and_ordered(spark):
     }
     assert found[0].json == '{"arguments":{"a":{"y":[2],"z":1},"b":1},"id":"a","name":"add","result":"3"}'
     assert tool_calls.link_tool_calls(spark.createDataFrame([], schema), tools).count() == 0
+
+
+def test_arguments_are_checked_at_every_level(spark):
+    """Made-up calls of one tool whose schema nests, each with one mistake or none."""
+    schema = {
+        "type": "object", "required": ["size"], "additionalProperties": False,
+        "properties": {
+            "size": {"enum": ["small", "large", 3]},
+            "note": {"type": ["string", "null"], "maxLength": 5},
+            "share": {"type": "number", "minimum": 0, "exclusiveMaximum": 1},
+            "items": {"type": "array", "minItems": 1, "items": {"type": "object", "required": ["id"], "properties": {"id": {"type": "integer"}, "tags": {"items": {"type": "string"}}}}},
+        },
+    }
+    cases = {
+        '{"size":"small","note":null,"share":0,"items":[{"id":1,"tags":["a"]}]}': [],
+        '{"size":3}': [],
+        '{"size":"huge"}': ["size is not an allowed value"],
+        '{"size":3,"note":1234567}': ["note has the wrong type"],
+        '{"size":3,"share":"7"}': ["share has the wrong type"],
+        '{"size":3,"note":"longer"}': ["note has the wrong length"],
+        '{"size":3,"share":1}': ["share is out of range"],
+        '{"size":3,"share":-0.5}': ["share is out of range"],
+        '{"size":3,"items":[]}': ["items has the wrong length"],
+        '{"size":3,"items":[{"id":1},{"id":"x"}]}': ["items[1].id has the wrong type"],
+        '{"size":3,"items":[{"tags":["a",2]}]}': ["items[0].tags[1] has the wrong type", "missing items[0].id"],
+        '{"items":[{"id":1}],"extra":1}': ["missing size", "unexpected extra"],
+        "[1,2]": ["arguments are not a JSON object"],
+        "no json": ["arguments are not a JSON object"],
+    }
+    calls = [(f"{i:02}", "pick", text, None) for i, text in enumerate(cases)]
+    kind = "conv_id bigint, turn bigint, text string, tool_calls array<struct<id: string, name: string, arguments: string, after: string>>, tool_call_id string"
+    messages = spark.createDataFrame([(1, 0, None, calls, None)] + [(1, 1, "done", None, c[0]) for c in calls] + [(None, 0, None, [("lone", "pick", '{"size":3}', None)], None)], kind)
+    tools = spark.createDataFrame([("pick", json.dumps(schema)), ("other", "no schema"), ("none", None)], "name string, parameters string")
+    found = {r.call_id: r for r in tool_calls.link_tool_calls(messages, tools).collect()}
+    for (call_id, _, text, _), problems in zip(calls, cases.values()):
+        assert (text, sorted(found[call_id].problems)) == (text, problems)
+        assert found["lone"].problems == ["no result"]
+        assert json.loads(found[call_id].json)["arguments"] == (text if text == "no json" else json.loads(text))
