@@ -153,6 +153,8 @@ class Vocabulary:
             return ids
 
         size_of, shorter, end_of_word = self.size, self.shorter, len(word)
+        # A search copies all that it is given, so long words are searched piece by piece.
+        widest = self.widest if end_of_word > self.widest else 0
         longest = {end + 1 - size_of[i]: i for end, i in found}
         dead: set[int] = set()
         ids = []
@@ -173,7 +175,7 @@ class Vocabulary:
                 if at < end_of_word:
                     token = longest.get(at, -1)
                     if token < 0:
-                        token = longest[at] = next(self.automaton.iter_long(word[at : at + self.widest]))[1]
+                        token = longest[at] = next(self.automaton.iter_long(word[at : at + widest]) if widest else self.automaton.iter_long(word, at))[1]
             else:
                 dead.add(at)
                 token = ids.pop()
