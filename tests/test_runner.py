@@ -1,5 +1,7 @@
 """The all-reports runner writes each report once and resumes after a stop."""
 
+from threading import Barrier
+
 from pyspark.sql import functions as F
 
 from deliverlens.plans import runner
@@ -27,3 +29,15 @@ def test_resume_skips_finished_reports(spark, sf0001, tmp_path):
 
 def test_every_report_is_registered():
     assert len(runner.REPORTS) >= 50
+
+
+def test_reports_are_written_side_by_side(spark, sf0001, tmp_path, monkeypatch):
+    """Two reports that each wait for the other to start."""
+    both = Barrier(2, timeout=60)
+
+    def report(t):
+        both.wait()
+        return t.products.select("product_id")
+
+    monkeypatch.setattr(runner, "REPORTS", {"a": report, "b": report})
+    assert [r["report"] for r in runner.run_all_reports(spark, sf0001, str(tmp_path / "reports")).collect()] == ["a", "b"]
