@@ -25,7 +25,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from deliverlens.llm.text import blocks, inside_texts, shingle_hashes, text_bytes, word_hashes, word_spans
 
 #: Text in a group of documents and in the share of the corpus that a block of the index covers.
-GROUP_BYTES, BLOCK_BYTES = 6 << 20, 16 << 20
+GROUP_BYTES, BLOCK_BYTES = 6 << 20, 8 << 20
 
 
 def phrases(column: pa.Array, width: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -42,7 +42,8 @@ def phrases(column: pa.Array, width: int) -> list[tuple[np.ndarray, np.ndarray]]
 
 def group_index(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct fingerprints of a group, sorted, and whether each occurs more than once in it."""
-    every = np.sort(np.concatenate([np.zeros(0, np.uint64), *(h for h, _ in found)]))
+    every = np.concatenate([np.zeros(0, np.uint64), *(h for h, _ in found)])
+    every.sort()
     starts = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]])[: len(every)])
     return every[starts], np.diff(np.append(starts, len(every))) > 1
 
@@ -91,7 +92,7 @@ def without_repeats(table: pa.Table, repeated: np.ndarray, found: list, width: i
     np.add.at(mark, starts[removed], 1)
     np.add.at(mark, following[removed], -1)
     kept = np.cumsum(mark[:-1], dtype=np.int8) == 0
-    new_bounds = np.concatenate([[0], np.cumsum(kept)])[bounds]
+    new_bounds = bounds - np.concatenate([[0], np.cumsum(np.where(removed, following - starts, 0))])[word_bounds]
     texts = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(new_bounds.astype(np.int64)), pa.py_buffer(data[kept].tobytes()))
     return texts, np.diff(word_bounds), np.diff(gone)
 
@@ -126,7 +127,8 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
 
     def compare(table: pa.Table) -> pa.Table:
         lists = [unpacked(x.as_py()) for x in table.column("hashes")]
-        every = np.sort(np.concatenate(lists))
+        every = np.concatenate(lists)
+        every.sort()
         shared = every[1:][every[1:] == every[:-1]]
         bits = []
         for own in lists:
