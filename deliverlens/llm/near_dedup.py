@@ -6,7 +6,8 @@ smallest hash and the ten bits after them, so a register takes two bytes
 whatever the size of the set.  Documents that agree on a band of registers
 are candidates.  The share of equal registers, corrected for those that
 agree by chance, estimates their similarity and drops most false
-candidates; what is left is confirmed on the full sets.
+candidates, however many share the band; what is left is confirmed on the
+full sets.
 
 Equal sets are merged first, so a group of exact copies counts once.  The
 remaining candidates form families.  Within a family all sets are compared
@@ -40,8 +41,11 @@ MANTISSA_BITS = 10
 #: Chance that the registers of unrelated sets agree.
 CHANCE = 0.35 / 2**MANTISSA_BITS
 
-#: Sets that share a band are paired up to this number; larger buckets become part of one family.
-PAIRED = 8
+#: Sets that share a band are compared by signature up to this number; larger buckets become part of one family.
+COMPARED = 16_384
+
+#: Sets, on average, of the buckets that are compared in one go.
+CELL_SETS = 20_000
 
 #: Sets, and shingles of these, in a block of a family.
 BLOCK_SETS, BLOCK_SHINGLES = 1024, 1_000_000
@@ -121,25 +125,42 @@ def candidates(sets: DataFrame, least: float) -> DataFrame:
                     keys = mix(keys * np.uint64(1 << 16) + found[:, :, i])
                 yield pa.record_batch([pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(ids.to_numpy(), BANDS))], names=["band", "id"])
 
-    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                left, right = (np.frombuffer(b"".join(c.to_pylist()), np.uint16).reshape(-1, REGISTERS) for c in batch.columns[2:])
-                yield batch.select(["a", "b"]).filter(pa.array(similarity(left, right) >= margin))
-
     # Four standard deviations below the threshold.
     margin = least - 4 * np.sqrt(least * (1 - least) / REGISTERS)
     rows = sets.select("id", "signature").mapInArrow(bands, "band bigint, id bigint")
     sizes = rows.groupBy("band").agg(F.count("*").alias("size"), F.min("id").alias("low")).where("size > 1")
     shared = sets.sparkSession.read.parquet(_saved(rows.join(sizes, "band"), "bands"))
 
-    large = shared.where(F.col("size") > PAIRED).select(F.col("low").alias("a"), F.col("id").alias("b")).where("a != b").distinct()
-    small = shared.where(F.col("size") <= PAIRED).groupBy("band").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-    pairs = small.select(F.explode(F.expr("flatten(transform(ids, (a, i) -> transform(slice(ids, i + 2, size(ids)), b -> struct(a, b))))")).alias("pair"))
-    pairs = pairs.select("pair.a", "pair.b").distinct()
-    signed = sets.select("id", "signature")
-    pairs = pairs.join(signed.toDF("a", "left"), "a").join(signed.toDF("b", "right"), "b").select("a", "b", "left", "right")
-    return large.union(pairs.mapInArrow(likely, "a bigint, b bigint"))
+    large = shared.where(F.col("size") > COMPARED).select(F.col("low").alias("a"), F.col("id").alias("b")).where("a != b")
+    small = shared.where(F.col("size") <= COMPARED).join(sets.select("id", "signature"), "id")
+    cell = F.expr(f"pmod(xxhash64(band), {shared.count() // CELL_SETS + 1})").alias("cell")
+    likely = small.select("band", "id", "signature", cell).groupBy("cell").applyInArrow(lambda table: likely_links(table, margin), "a bigint, b bigint")
+    return large.union(likely).distinct()
+
+
+def likely_links(table: pa.Table, margin: float) -> pa.Table:
+    """Links that connect the sets of each ``band`` whose signatures are at least ``margin`` alike, directly or through others."""
+    table = table.sort_by([("band", "ascending"), ("id", "ascending")])
+    bands, ids = table.column("band").to_numpy(), table.column("id").to_numpy()
+    signed = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+    cuts = np.flatnonzero(np.concatenate([[True], bands[1:] != bands[:-1], [True]]))
+    to = np.repeat(cuts[:-1], np.diff(cuts))
+    alike = np.concatenate([similarity(signed[i : i + 4096], signed[to[i : i + 4096]]) >= margin for i in range(0, len(ids), 4096)])
+    # Most sets are like the first of their band; the others are looked for from set to set.
+    missed = np.add.reduceat(~alike, cuts[:-1], dtype=np.int64)
+    for first, end in zip(cuts[:-1][missed > 0], cuts[1:][missed > 0]):
+        left, waiting = np.arange(first, end)[~alike[first:end]], list(np.arange(first, end)[alike[first:end]][1:])
+        while len(left):
+            if not waiting:
+                waiting, left = [left[0]], left[1:]
+                to[waiting[0]] = waiting[0]
+            at = waiting.pop()
+            near = similarity(signed[left], signed[at]) >= margin
+            to[left[near]] = at
+            waiting.extend(left[near])
+            left = left[~near]
+    moved = np.flatnonzero(to != np.arange(len(to)))
+    return pa.table({"a": ids[to[moved]], "b": ids[moved]})
 
 
 def links(table: pa.Table, width: int, percent: int) -> pa.Table:

@@ -138,6 +138,19 @@ def test_family_in_several_blocks(docs, monkeypatch):
     assert {tuple(r) for r in near_dedup.near_duplicates(docs, 4).collect()} == whole
 
 
+def test_sets_that_share_only_a_band_make_no_family(spark):
+    """Made-up signatures: 40 that agree on one band only, and a chain of 12 in which each is like the next."""
+    rng = np.random.default_rng(5)
+    apart = rng.integers(0, 1 << 16, (40, near_dedup.REGISTERS), dtype=np.uint16)
+    apart[:, : near_dedup.BAND_REGISTERS] = 7
+    chain = np.repeat(rng.integers(0, 1 << 16, (1, near_dedup.REGISTERS), dtype=np.uint16), 12, axis=0)
+    for i in range(1, 12):
+        chain[i:, 12 * i : 12 * i + 12] = rng.integers(0, 1 << 16, 12)
+    rows = [(i, s.tobytes()) for i, s in enumerate([*apart, *chain])]
+    found = components(near_dedup.candidates(spark.createDataFrame(rows, "id bigint, signature binary"), 0.8)).collect()
+    assert {r.id: r.component for r in found} == {i: 40 for i in range(40, 52)}
+
+
 def test_columns_of_the_caller_are_kept(spark):
     """Made-up rows with columns named like those that the operators use inside."""
     rows = [(1, "a b c d e f g", 5, "g", 9), (2, "a b c d e f g", 6, "h", 8), (None, None, 7, "i", 7)]
