@@ -1,5 +1,6 @@
 """Couriers at an order's time on made-up events at the exact ends of their duty."""
 
+from deliverlens.plans import operations
 from deliverlens.plans.operations import courier_state_at_order
 
 
@@ -17,3 +18,13 @@ def test_ends_of_duty_and_of_deliveries(spark):
     assert found == {1: (0, 0), 2: (1, 1), 3: (2, 1), 4: (1, 2), 5: (1, 2), 6: (0, 2), 7: (0, 1), 8: (0, 0), 10: (1, 1)}
     waits = {r.order_id: r.wait_minutes for r in courier_state_at_order(orders, log).collect()}
     assert waits.pop(10) == -1.5 and set(waits.values()) == {None}
+
+
+def test_events_of_a_busy_courier_make_few_intervals(spark, monkeypatch):
+    """Made-up log: one courier with 60 deliveries in an hour is on duty once."""
+    log = spark.range(60).selectExpr("1L courier_id", "id order_id", "'deliver_order' action", "timestamp_ntz '2024-05-01 10:00:00' + make_dt_interval(0, 0, id) time")
+    orders = spark.sql("select 1L order_id, timestamp_ntz '2024-05-01 12:58:59' creation_time")
+    sizes, whole = [], operations.carried_by_hour
+    monkeypatch.setattr(operations, "carried_by_hour", lambda carried: sizes.append(carried.count()) or whole(carried))
+    assert [(r.busy_couriers, r.free_couriers) for r in courier_state_at_order(orders, log).collect()] == [(0, 1)]
+    assert sizes == [1, 0]
