@@ -33,6 +33,8 @@ SHARD_ROWS = 4_000
 ROUNDS = 4
 #: A feature counts in a task if so many of its texts have it, however many texts there are.
 LEAST_TEXTS = 3
+#: Features are counted in so many ranges, as a power of 2.
+RANGE_BITS = 4
 #: The feature that every text has.
 ALWAYS = np.uint64(0)
 
@@ -87,6 +89,23 @@ def text_features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
     return np.concatenate(hashes), np.concatenate(of_text)
 
 
+def common_features(texts: list[np.ndarray]) -> np.ndarray:
+    """Features that ``LEAST_TEXTS`` or more of the texts have, sorted.
+
+    ``texts`` holds the sorted distinct features of each.  They are counted
+    by ranges of their hashes, so that the features of all texts are never
+    copied at once.
+    """
+    edges = np.arange(1, 1 << RANGE_BITS, dtype=np.uint64) << np.uint64(64 - RANGE_BITS)
+    cuts = np.array([[0, *np.searchsorted(x, edges), len(x)] for x in texts])
+    common = []
+    for first, end in zip(cuts.T, cuts.T[1:]):
+        seen = np.concatenate([x[a:b] for x, a, b in zip(texts, first, end)])
+        seen.sort()
+        common.append(distinct(seen[LEAST_TEXTS - 1 :][seen[LEAST_TEXTS - 1 :] == seen[: len(seen) - LEAST_TEXTS + 1]]))
+    return np.concatenate(common)
+
+
 def learn(texts: list[np.ndarray], labels: np.ndarray, z: np.ndarray, n: np.ndarray, rates: Rates) -> None:
     """One pass of FTRL-proximal over texts given as arrays of feature numbers; changes ``z`` and ``n``."""
     for features, label in zip(texts, labels):
@@ -148,20 +167,16 @@ def _trainer(rates: Rates):
             hashes, of_text = text_features(data, bounds)
             order = np.argsort(of_text, kind="stable")
             texts += [distinct(x) for x in np.split(hashes[order], np.searchsorted(of_text[order], np.arange(1, len(bounds) - 1)))]
-        seen = np.sort(np.concatenate(texts))
-        starts = np.flatnonzero(np.concatenate([[True], seen[1:] != seen[:-1]]))
-        common = seen[starts][np.diff(np.append(starts, len(seen))) >= LEAST_TEXTS]
-        own = distinct(np.concatenate([keys, common]))
+        own = distinct(np.concatenate([keys, common_features(texts)]))
         own_z, own_n = np.zeros(len(own)), np.zeros(len(own))
         at = np.searchsorted(own, keys)
         own_z[at], own_n[at] = z, n
-        numbers = []
-        for x in texts:
+        for i, x in enumerate(texts):  # each text's hashes make room for its numbers
             at = np.minimum(np.searchsorted(own, x), len(own) - 1)
-            numbers.append(at[own[at] == x])
+            texts[i] = at[own[at] == x]
         labels = shard.column("label").to_numpy()
         order = np.random.default_rng(len(texts)).permutation(len(texts))
-        learn([numbers[i] for i in order], labels[order], own_z, own_n, rates)
+        learn([texts[i] for i in order], labels[order], own_z, own_n, rates)
         return pa.table({"feature": own.view(np.int64), "z": own_z, "n": own_n})
 
     return run
