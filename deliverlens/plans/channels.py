@@ -21,12 +21,26 @@ def cleaned(name: str) -> Column:
     return F.coalesce(F.nullif(F.lower(F.trim(name)), F.lit("")), F.lit("unknown")).alias(name)
 
 
+def subtotals(rows: DataFrame) -> DataFrame:
+    """Every row once for each subtotal it belongs to: ``level`` tells which columns of a channel are summed over, and these are NULL.
+
+    Unlike ``cube`` it leaves the rows in their partitions.
+    """
+    levels = [
+        F.struct(F.lit(level).alias("level"), *[(F.lit(None) if level >> i & 1 else F.col(c)).cast(rows.schema[c].dataType).alias(c) for i, c in enumerate(CHANNEL)])
+        for level in range(1 << len(CHANNEL))
+    ]
+    others = [c for c in rows.columns if c not in CHANNEL]
+    return rows.select(*others, F.explode(F.array(*levels)).alias("subtotal")).select("subtotal.*", *others)
+
+
 def revenue_by_channel(delivery_orders: DataFrame, products: DataFrame, user_actions: DataFrame, order_details: DataFrame) -> DataFrame:
     """Orders, buyers and revenue by date, region, platform and payment method, with every subtotal.
 
     A column is NULL in the rows that sum over it.  Cancelled orders don't
-    count.  Orders are summed to one row per channel, and their buyers to one
-    per channel and buyer, before the subtotals multiply the rows.
+    count.  Orders are summed to one row per channel before the subtotals
+    multiply the rows.  Buyers are dealt to tasks by user, so that each task
+    counts its own users in every subtotal and only the counts are shuffled.
     """
     orders = (
         valid_orders(delivery_orders, user_actions).select("order_id", day("creation_time").alias("date"))
@@ -35,11 +49,12 @@ def revenue_by_channel(delivery_orders: DataFrame, products: DataFrame, user_act
     values = order_totals(delivery_orders, products).select("order_id", "order_value")
     sums = orders.join(values, "order_id", "left").groupBy(*CHANNEL).agg(F.count(F.lit(1)).alias("orders"), money_sum("order_value").alias("revenue"))
     created = user_actions.filter(F.col("action") == CREATE_ORDER).select("order_id", "user_id")
-    buyers = orders.join(created, "order_id").select(*CHANNEL, "user_id").distinct()
-    return sums.unionByName(buyers, allowMissingColumns=True).cube(*CHANNEL).agg(
-        F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"), F.count_distinct("user_id").alias("buyers"),
+    buyers = subtotals(orders.join(created, "order_id").select(*CHANNEL, "user_id").repartition("user_id")).distinct()
+    counted = buyers.filter("user_id is not null").select("level", *CHANNEL, F.lit(1).alias("buyers"))
+    return subtotals(sums).unionByName(counted, allowMissingColumns=True).groupBy("level", *CHANNEL).agg(
+        F.sum("orders").alias("orders"), F.coalesce(F.sum("buyers"), F.lit(0)).alias("buyers"),
         F.coalesce(money_sum("revenue"), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
-    ).filter("orders > 0")
+    ).drop("level")
 
 
 def zone_delivery_load(courier_actions: DataFrame, user_actions: DataFrame, order_details: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
-"""Households behind shared cards, against a search through the links."""
+"""Households behind shared cards, against a search through the links, and how buyers of a channel are counted."""
 
 import datetime as dt
+import re
 from collections import defaultdict
 from decimal import Decimal
 
 import pytest
 
+from deliverlens import jobs
 from deliverlens.plans.campaigns import campaign_incremental_revenue
 from deliverlens.plans.channels import linked_accounts
 from deliverlens.sources.schemas import CAMPAIGN_BUDGETS
@@ -52,3 +54,9 @@ def test_expected_revenue_is_rounded_once(spark):
     members = spark.createDataFrame([(0, "x"), (100, "x"), (200, "x")], "user_id bigint, ads_campaign string")
     (row,) = campaign_incremental_revenue(baskets, products, actions, members, spark.createDataFrame([], CAMPAIGN_BUDGETS)).collect()
     assert (row.members, row.revenue, row.expected_revenue) == (3, 0, Decimal("0.01"))
+
+
+def test_buyers_are_shuffled_once_and_not_for_every_subtotal(spark, sf0001, capsys):
+    jobs.revenue_by_channel(spark, sf0001).explain()
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)\)", capsys.readouterr().out)
+    assert [keys.count("#") for keys in shuffles if "user_id#" in keys] == [1]
