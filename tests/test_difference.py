@@ -1,12 +1,13 @@
 """The permutation test against all deals of small groups, and against dealing the tables' members directly."""
 
+import re
 from itertools import combinations, product
 
 import numpy as np
 import pytest
 
 from deliverlens import jobs
-from deliverlens.plans.difference import chance_of_gap
+from deliverlens.plans.difference import AT_ONCE, DEALS, chance_of_gap
 
 
 @pytest.mark.parametrize("a, b", [([1.0, 5.0, 9.0], [2.0, 2.0, 3.0, 30.0]), ([0.0, 0.0], [0.0]), ([10.0] * 5, [1.0] * 5), ([4.0, 8.0, 8.0, 9.0], [1.0, 2.0, 8.0])])
@@ -40,3 +41,11 @@ def test_campaigns_of_the_tables(spark, data_root, size):
         dealt = np.array([everyone[rng.permutation(len(everyone))[:n]].sum() for _ in range(10_000)])
         gaps = np.abs(dealt / n - (everyone.sum() - dealt) / len(groups[b]))
         assert r.p_value == pytest.approx((gaps >= abs(r.mean_a - r.mean_b) - 1e-9).mean(), abs=0.02)
+
+
+def test_deals_of_one_pair_are_shared_out_to_tasks(spark, sf001, capsys):
+    jobs.campaign_difference_test(spark, sf001).explain()
+    plan = capsys.readouterr().out
+    dealing = plan[plan.index("FlatMapGroupsInPandas") :]
+    tasks = re.search(r"Exchange hashpartitioning\(campaign_a#\d+, campaign_b#\d+, seed#\d+, (\d+)\)", dealing)
+    assert int(tasks[1]) >= DEALS // AT_ONCE
